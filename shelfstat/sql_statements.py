@@ -9,6 +9,7 @@ plans.
 from __future__ import annotations
 
 from shelfstat.operators import inventory as inv
+from shelfstat.operators import sales
 
 STATEMENTS = {
     "product_ledger": (inv.product_ledger, inv.PRODUCT_LEDGER_SQL),
@@ -30,4 +31,16 @@ STATEMENTS = {
     "department_inventory_health": (inv.department_inventory_health, inv.DEPARTMENT_INVENTORY_HEALTH_SQL),
     "manufacturer_scorecard": (inv.manufacturer_scorecard, inv.MANUFACTURER_SCORECARD_SQL),
     "monthly_stock_by_department": (inv.monthly_stock_by_department, inv.MONTHLY_STOCK_BY_DEPARTMENT_SQL),
+    "daily_product_sales": (sales.daily_product_sales, sales.DAILY_PRODUCT_SALES_SQL),
+    "department_daily_sales": (sales.department_daily_sales, sales.DEPARTMENT_DAILY_SALES_SQL),
+    "receipt_pricing": (sales.receipt_pricing, sales.RECEIPT_PRICING_SQL),
+    "discount_cost": (sales.discount_cost, sales.DISCOUNT_COST_SQL),
+    "top_receipt_lines": (sales.top_receipt_lines, sales.TOP_RECEIPT_LINES_SQL),
+    "latest_sales": (sales.latest_sales, sales.LATEST_SALES_SQL),
+    "customer_ranking": (sales.customer_ranking, sales.CUSTOMER_RANKING_SQL),
+    "peak_sales_products": (sales.peak_sales_products, sales.PEAK_SALES_PRODUCTS_SQL),
+    "card_top_products": (sales.card_top_products, sales.CARD_TOP_PRODUCTS_SQL),
+    "weekend_sales_share": (sales.weekend_sales_share, sales.WEEKEND_SALES_SHARE_SQL),
+    "days_since_last_sale": (sales.days_since_last_sale, sales.DAYS_SINCE_LAST_SALE_SQL),
+    "daily_department_sales": (sales.daily_department_sales, sales.DAILY_DEPARTMENT_SALES_SQL),
 }
