@@ -58,8 +58,13 @@ def zero_if_null(c: Column | str) -> Column:
 
 def weekday_name(ts: Column | str) -> Column:
     """Lower-case English weekday name; weekday() is 0 on Monday."""
+    return weekday_name_of_index(F.weekday(col_or(ts)))
+
+
+def weekday_name_of_index(index: Column) -> Column:
+    """Lower-case English weekday name of a 0-based weekday index (0 = Monday)."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.weekday(col_or(ts)) + 1)
+    return F.element_at(names, index + 1)
 
 
 def day_end(day: dt.date) -> Column:

@@ -9,6 +9,7 @@ plans.
 from __future__ import annotations
 
 from shelfstat.operators import inventory as inv
+from shelfstat.operators import procurement as proc
 from shelfstat.operators import sales
 
 STATEMENTS = {
@@ -43,4 +44,17 @@ STATEMENTS = {
     "weekend_sales_share": (sales.weekend_sales_share, sales.WEEKEND_SALES_SHARE_SQL),
     "days_since_last_sale": (sales.days_since_last_sale, sales.DAYS_SINCE_LAST_SALE_SQL),
     "daily_department_sales": (sales.daily_department_sales, sales.DAILY_DEPARTMENT_SALES_SQL),
+    "manufacturers_by_supply": (proc.manufacturers_by_supply, proc.MANUFACTURERS_BY_SUPPLY_SQL),
+    "largest_delivery": (proc.largest_delivery, proc.LARGEST_DELIVERY_SQL),
+    "average_delivery_size": (proc.average_delivery_size, proc.AVERAGE_DELIVERY_SIZE_SQL),
+    "department_delivery_ranking": (proc.department_delivery_ranking, proc.DEPARTMENT_DELIVERY_RANKING_SQL),
+    "most_perishable_by_delivery": (proc.most_perishable_by_delivery, proc.MOST_PERISHABLE_BY_DELIVERY_SQL),
+    "delivery_value_log": (proc.delivery_value_log, proc.DELIVERY_VALUE_LOG_SQL),
+    "category_deliveries": (proc.category_deliveries, proc.CATEGORY_DELIVERIES_SQL),
+    "delivery_weekdays": (proc.delivery_weekdays, proc.DELIVERY_WEEKDAYS_SQL),
+    "discounted_share_of_last_lot": (proc.discounted_share_of_last_lot, proc.DISCOUNTED_SHARE_OF_LAST_LOT_SQL),
+    "expired_stock": (proc.expired_stock, proc.EXPIRED_STOCK_SQL),
+    "sales_since_last_delivery": (proc.sales_since_last_delivery, proc.SALES_SINCE_LAST_DELIVERY_SQL),
+    "period_profit": (proc.period_profit, proc.PERIOD_PROFIT_SQL),
+    "monthly_profit_by_department": (proc.monthly_profit_by_department, proc.MONTHLY_PROFIT_BY_DEPARTMENT_SQL),
 }
