@@ -11,6 +11,7 @@ from __future__ import annotations
 from shelfstat.operators import inventory as inv
 from shelfstat.operators import procurement as proc
 from shelfstat.operators import sales
+from shelfstat.operators import workforce as staff
 
 STATEMENTS = {
     "product_ledger": (inv.product_ledger, inv.PRODUCT_LEDGER_SQL),
@@ -57,4 +58,13 @@ STATEMENTS = {
     "sales_since_last_delivery": (proc.sales_since_last_delivery, proc.SALES_SINCE_LAST_DELIVERY_SQL),
     "period_profit": (proc.period_profit, proc.PERIOD_PROFIT_SQL),
     "monthly_profit_by_department": (proc.monthly_profit_by_department, proc.MONTHLY_PROFIT_BY_DEPARTMENT_SQL),
+    "average_age_by_job": (staff.average_age_by_job, staff.AVERAGE_AGE_BY_JOB_SQL),
+    "cashier_throughput": (staff.cashier_throughput, staff.CASHIER_THROUGHPUT_SQL),
+    "cashier_top_product": (staff.cashier_top_product, staff.CASHIER_TOP_PRODUCT_SQL),
+    "cashier_customer_by_visits": (staff.cashier_customer_by_visits, staff.CASHIER_CUSTOMER_BY_VISITS_SQL),
+    "best_cashier": (staff.best_cashier, staff.BEST_CASHIER_SQL),
+    "cashier_scorecard": (staff.cashier_scorecard, staff.CASHIER_SCORECARD_SQL),
+    "retire_workers": (staff.retire_workers, staff.RETIRE_WORKERS_SQL),
+    "seniority_raise": (staff.seniority_raise, staff.SENIORITY_RAISE_SQL),
+    "loyalty_upgrade": (staff.loyalty_upgrade, staff.LOYALTY_UPGRADE_SQL),
 }
