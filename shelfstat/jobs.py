@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstat.operators import inventory, procurement, sales, workforce
+from shelfstat.operators import audits, inventory, procurement, sales, workforce
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
 from shelfstat.sources.tables import StoreTables, read_tables
 
@@ -248,3 +248,47 @@ def loyalty_upgrade(spark: SparkSession, source: str) -> DataFrame:
     """The cards table with one more discount point for clients who spent above min_spend. Published as a new discount_cards snapshot."""
     rows = workforce.loyalty_upgrade(_tables(spark, source))
     return _publish(spark, source, "discount_cards", rows, run="loyalty_upgrade")
+
+def check_worker_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Workers born after hire, fired before hire, or hired at 16 or younger."""
+    return audits.check_worker_dates(_tables(spark, source))
+
+def check_delivery_receiver(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries received by a worker who was not an employed purchasing manager that day."""
+    return audits.check_delivery_receiver(_tables(spark, source))
+
+def check_receipt_cashier(spark: SparkSession, source: str) -> DataFrame:
+    """Receipts issued by a worker who was not an employed cashier that day."""
+    return audits.check_receipt_cashier(_tables(spark, source))
+
+def check_lot_expiry(spark: SparkSession, source: str) -> DataFrame:
+    """Lots whose delivery arrived after 00:00 of their expiry date."""
+    return audits.check_lot_expiry(_tables(spark, source))
+
+def check_delivery_sequence(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries recorded earlier than the delivery with the id just before them."""
+    return audits.check_delivery_sequence(_tables(spark, source))
+
+def check_duplicate_lots(spark: SparkSession, source: str) -> DataFrame:
+    """Lots repeating a product already listed in the same delivery; the lowest s_id is kept."""
+    return audits.check_duplicate_lots(_tables(spark, source))
+
+def check_receipt_sequence(spark: SparkSession, source: str) -> DataFrame:
+    """Receipts earlier than their predecessor id, and repeats of one cashier at one instant."""
+    return audits.check_receipt_sequence(_tables(spark, source))
+
+def check_domains(spark: SparkSession, source: str) -> DataFrame:
+    """Missing required values, over-long text, unknown labels and out-of-range values in all nine tables."""
+    return audits.check_domains(_tables(spark, source))
+
+def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Values of the nine primary keys and three unique columns held by more than one row."""
+    return audits.check_unique_keys(_tables(spark, source))
+
+def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Non-null references that point to no existing parent row."""
+    return audits.check_foreign_keys(_tables(spark, source))
+
+def check_stock_available(spark: SparkSession, source: str) -> DataFrame:
+    """Sale lines that, replayed in id order per product, would take stock below zero."""
+    return audits.check_stock_available(_tables(spark, source))

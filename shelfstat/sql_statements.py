@@ -8,6 +8,7 @@ plans.
 
 from __future__ import annotations
 
+from shelfstat.operators import audits
 from shelfstat.operators import inventory as inv
 from shelfstat.operators import procurement as proc
 from shelfstat.operators import sales
@@ -67,4 +68,14 @@ STATEMENTS = {
     "retire_workers": (staff.retire_workers, staff.RETIRE_WORKERS_SQL),
     "seniority_raise": (staff.seniority_raise, staff.SENIORITY_RAISE_SQL),
     "loyalty_upgrade": (staff.loyalty_upgrade, staff.LOYALTY_UPGRADE_SQL),
+    "check_worker_dates": (audits.check_worker_dates, audits.CHECK_WORKER_DATES_SQL),
+    "check_delivery_receiver": (audits.check_delivery_receiver, audits.CHECK_DELIVERY_RECEIVER_SQL),
+    "check_receipt_cashier": (audits.check_receipt_cashier, audits.CHECK_RECEIPT_CASHIER_SQL),
+    "check_lot_expiry": (audits.check_lot_expiry, audits.CHECK_LOT_EXPIRY_SQL),
+    "check_delivery_sequence": (audits.check_delivery_sequence, audits.CHECK_DELIVERY_SEQUENCE_SQL),
+    "check_duplicate_lots": (audits.check_duplicate_lots, audits.CHECK_DUPLICATE_LOTS_SQL),
+    "check_receipt_sequence": (audits.check_receipt_sequence, audits.CHECK_RECEIPT_SEQUENCE_SQL),
+    "check_domains": (audits.check_domains, audits.CHECK_DOMAINS_SQL),
+    "check_unique_keys": (audits.check_unique_keys, audits.CHECK_UNIQUE_KEYS_SQL),
+    "check_foreign_keys": (audits.check_foreign_keys, audits.CHECK_FOREIGN_KEYS_SQL),
 }
