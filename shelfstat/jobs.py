@@ -11,10 +11,13 @@ read back from that snapshot.
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shelfstat.operators import audits, inventory, procurement, sales, workforce
+from shelfstat.operators import audits, inventory, maintenance, procurement, sales, workforce
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
 from shelfstat.sources.tables import StoreTables, read_tables
 
@@ -29,8 +32,18 @@ def snapshot_store(spark: SparkSession, source: str) -> SnapshotStore:
     return SnapshotStore(spark, shared_folder(spark, f"shelfstat-snapshots/{key}"))
 
 
-def _publish(spark: SparkSession, source: str, table: str, rows: DataFrame, run: str) -> DataFrame:
-    snap = snapshot_store(spark, source).write(rows, table, run=run)
+def run_key(run: str, rows: DataFrame) -> str:
+    """A run name qualified by the plan that computes its rows.
+
+    A rerun of the same job over the same files finds its committed
+    snapshot; a changed job or parameter writes a new one.
+    """
+    return f"{run}@{rows.semanticHash()}"
+
+
+def publish_table(spark: SparkSession, source: str, table: str, rows: DataFrame, run: str) -> DataFrame:
+    """Write `rows` as a new snapshot of `table` (once per run) and return the rows read back."""
+    snap = snapshot_store(spark, source).write(rows, table, run=run_key(run, rows))
     return spark.read.parquet(snap.path)
 
 
@@ -237,17 +250,17 @@ def cashier_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def retire_workers(spark: SparkSession, source: str) -> DataFrame:
     """The workers table with every active worker of retirement age fired on as_of. Published as a new workers snapshot."""
     rows = workforce.retire_workers(_tables(spark, source))
-    return _publish(spark, source, "workers", rows, run="retire_workers")
+    return publish_table(spark, source, "workers", rows, run="retire_workers")
 
 def seniority_raise(spark: SparkSession, source: str) -> DataFrame:
     """The workers table with the longest-serving active worker's salary raised by percent. Published as a new workers snapshot."""
     rows = workforce.seniority_raise(_tables(spark, source))
-    return _publish(spark, source, "workers", rows, run="seniority_raise")
+    return publish_table(spark, source, "workers", rows, run="seniority_raise")
 
 def loyalty_upgrade(spark: SparkSession, source: str) -> DataFrame:
     """The cards table with one more discount point for clients who spent above min_spend. Published as a new discount_cards snapshot."""
     rows = workforce.loyalty_upgrade(_tables(spark, source))
-    return _publish(spark, source, "discount_cards", rows, run="loyalty_upgrade")
+    return publish_table(spark, source, "discount_cards", rows, run="loyalty_upgrade")
 
 def check_worker_dates(spark: SparkSession, source: str) -> DataFrame:
     """Workers born after hire, fired before hire, or hired at 16 or younger."""
@@ -292,3 +305,87 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 def check_stock_available(spark: SparkSession, source: str) -> DataFrame:
     """Sale lines that, replayed in id order per product, would take stock below zero."""
     return audits.check_stock_available(_tables(spark, source))
+
+
+def publish_tables(spark: SparkSession, source: str, frames: dict[str, DataFrame], run: str) -> dict[str, str]:
+    """Write each frame as a new snapshot of its table; returns table -> snapshot path."""
+    store = snapshot_store(spark, source)
+    return {name: store.write(frame, name, run=run_key(run, frame)).path for name, frame in frames.items()}
+
+
+def update_where(spark: SparkSession, source: str) -> DataFrame:
+    """Raise the retail price of every milk product by 10 %, published as a new goods snapshot."""
+    goods = _tables(spark, source).goods
+    price = F.round(F.col("g_retail_price") * F.lit(Decimal("1.10")), 2)
+    rows = maintenance.update_where(goods, F.col("g_category") == F.lit("milk"), {"g_retail_price": price})
+    return publish_table(spark, source, "goods", rows, run="update_where:milk+10%")
+
+
+UPDATE_WHERE_SQL = """
+SELECT g_id, g_name, g_barcode, g_category, g_unit_of_measurement,
+       CASE WHEN g_category = 'milk' THEN round(g_retail_price * 1.10, 2) ELSE g_retail_price END AS g_retail_price,
+       g_d_id, g_m_id FROM goods
+"""
+
+
+def delete_where(spark: SparkSession, source: str) -> DataFrame:
+    """Remove loyalty cards whose percent lies outside 0 to 100, published as a new cards snapshot."""
+    cards = _tables(spark, source).discount_cards
+    p = F.col("dc_percentage")
+    rows = maintenance.delete_where(cards, (p > F.lit(Decimal("100.0"))) | (p < F.lit(Decimal("0"))))
+    return publish_table(spark, source, "discount_cards", rows, run="delete_where:percent-out-of-range")
+
+
+DELETE_WHERE_SQL = "SELECT * FROM discount_cards WHERE NOT coalesce(dc_percentage > 100.0 OR dc_percentage < 0, false)"
+
+
+def cascade_delete(spark: SparkSession, source: str, d_id: int = 7) -> DataFrame:
+    """Delete department d_id with everything depending on it; every affected table gets a new snapshot.
+
+    Returns one row per deleted row (table, id).
+    """
+    t = _tables(spark, source)
+    deleted, after = maintenance.cascade_delete(t, "departments", F.col("d_id") == F.lit(int(d_id)))
+    run = f"cascade_delete:departments:{int(d_id)}"
+    store = snapshot_store(spark, source)
+    log = store.write(deleted, "_deleted_rows", run=run_key(run, deleted))
+    affected = [row.table for row in spark.read.parquet(log.path).select("table").distinct().collect()]
+    publish_tables(spark, source, {name: after.table(name) for name in affected}, run=run)
+    return spark.read.parquet(log.path)
+
+
+CASCADE_DELETE_SQL = """
+WITH d AS (SELECT d_id FROM departments WHERE d_id = 7),
+w AS (SELECT w_id FROM workers WHERE w_d_id IN (SELECT d_id FROM d)),
+g AS (SELECT g_id FROM goods WHERE g_d_id IN (SELECT d_id FROM d)),
+i AS (SELECT i_id FROM invoice WHERE i_w_id IN (SELECT w_id FROM w)),
+r AS (SELECT t_id FROM receipts WHERE t_w_id IN (SELECT w_id FROM w)),
+s AS (SELECT s_id FROM supplies WHERE s_i_id IN (SELECT i_id FROM i) OR s_g_id IN (SELECT g_id FROM g)),
+l AS (SELECT sel_id FROM selling WHERE sel_g_id IN (SELECT g_id FROM g) OR sel_t_id IN (SELECT t_id FROM r))
+SELECT DISTINCT * FROM (
+  SELECT 'departments' AS "table", d_id AS id FROM d UNION ALL SELECT 'workers', w_id FROM w
+  UNION ALL SELECT 'goods', g_id FROM g UNION ALL SELECT 'invoice', i_id FROM i
+  UNION ALL SELECT 'receipts', t_id FROM r UNION ALL SELECT 'supplies', s_id FROM s
+  UNION ALL SELECT 'selling', sel_id FROM l)
+"""
+
+
+def add_column(spark: SparkSession, source: str) -> DataFrame:
+    """Widen manufacturers with a nullable m_website column; stored rows read it as NULL."""
+    t = _tables(spark, source)
+    store = snapshot_store(spark, source)
+    base = store.write(t.manufacturers, "manufacturers", run=run_key("add_column:m_website:base", t.manufacturers))
+    store.record_schema("manufacturers", maintenance.widen_schema(t.manufacturers.schema, "m_website", StringType()))
+    return store.read_merged("manufacturers", versions=[base.version])
+
+
+ADD_COLUMN_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS m_website FROM manufacturers"
+
+
+def write_snapshot(spark: SparkSession, source: str, table: str = "selling") -> DataFrame:
+    """Persist a table as a new immutable snapshot and return the rows read back from it."""
+    rows = _tables(spark, source).table(table)
+    return publish_table(spark, source, table, rows, run=f"write_snapshot:{table}")
+
+
+WRITE_SNAPSHOT_SQL = "SELECT * FROM selling"

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,40 @@ class SnapshotStore:
         source = self.spark.read.parquet(base.path)
         return self.write(change(source), table, run=run, base=base.version)
 
+    def _schemas_path(self, table: str) -> str:
+        return f"{self.root}/{table}/_schemas"
+
+    def record_schema(self, table: str, schema: StructType) -> None:
+        """Record `schema` as the table's current schema (appended; the newest record wins)."""
+        known = self.recorded_schema(table)
+        if known is not None and known.json() == schema.json():
+            return
+        row = [(dt.datetime.now(), schema.json())]
+        self.spark.createDataFrame(row, "recorded_at timestamp_ntz, schema string").coalesce(1).write.mode("append").parquet(
+            self._schemas_path(table)
+        )
+
+    def recorded_schema(self, table: str) -> StructType | None:
+        try:
+            rows = self.spark.read.parquet(self._schemas_path(table)).orderBy(F.col("recorded_at").desc()).limit(1).collect()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return StructType.fromJson(json.loads(rows[0].schema)) if rows else None
+
+    def read_merged(self, table: str, versions: list[int] | None = None) -> DataFrame:
+        """Rows of the committed snapshots (all, or `versions`) read together under the recorded schema.
+
+        Files written before a column was added read it as NULL.
+        """
+        snaps = [s for s in self.committed(table) if versions is None or s.version in versions]
+        if not snaps:
+            raise FileNotFoundError(f"no committed snapshot of {table!r}")
+        schema = self.recorded_schema(table)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[s.path for s in snaps])
+
 
 def read_back(spark: SparkSession, snap: Snapshot) -> DataFrame:
     return spark.read.parquet(snap.path)
