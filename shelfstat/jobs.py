@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfstat.operators import audits, inventory, maintenance, procurement, sales, workforce
+from shelfstat.operators import audits, ingest, inventory, maintenance, procurement, sales, workforce
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
 from shelfstat.sources.tables import StoreTables, read_tables
 
@@ -389,3 +389,58 @@ def write_snapshot(spark: SparkSession, source: str, table: str = "selling") ->
 
 
 WRITE_SNAPSHOT_SQL = "SELECT * FROM selling"
+
+
+def publish_judged(spark: SparkSession, source: str, judged: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
+    """Write judged rows once per table, then publish the accepted rows and the quarantine from that write.
+
+    Returns the judged rows read back, per table. A rerun of the same run
+    finds every committed step and writes only what is missing.
+    """
+    store = snapshot_store(spark, source)
+    out = {}
+    for table, frame in judged.items():
+        snap = store.write(frame, f"{table}_judged", run=run_key(run, frame))
+        written = spark.read.parquet(snap.path)
+        columns = [c for c in written.columns if c not in ("status", "rule")]
+        accepted, quarantine = ingest.split(written, columns)
+        store.write(accepted, table, run=run_key(run, accepted))
+        store.write(quarantine, f"{table}_quarantine", run=run_key(run, quarantine))
+        out[table] = written
+    return out
+
+
+def ingest_sale_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Validate the sale-line feed; accepted lines become a selling snapshot, rejects its quarantine."""
+    judged = publish_judged(spark, source, ingest.ingest_sale_lines(_tables(spark, source)), run="ingest_sale_lines")
+    return judged["selling"]
+
+
+def ingest_receipts(spark: SparkSession, source: str) -> DataFrame:
+    """Validate receipt headers; accepted receipts become a receipts snapshot, rejects its quarantine."""
+    judged = publish_judged(spark, source, ingest.ingest_receipts(_tables(spark, source)), run="ingest_receipts")
+    return judged["receipts"]
+
+
+def ingest_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Validate delivery headers and lots; accepted rows become invoice and supplies snapshots."""
+    judged = publish_judged(spark, source, ingest.ingest_deliveries(_tables(spark, source)), run="ingest_deliveries")
+    return ingest.status_by_table(judged, {"invoice": "i_id", "supplies": "s_id"})
+
+
+def ingest_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Validate departments, manufacturers and products; accepted rows become snapshots of the three."""
+    judged = publish_judged(spark, source, ingest.ingest_catalog(_tables(spark, source)), run="ingest_catalog")
+    return ingest.status_by_table(judged, {"departments": "d_id", "manufacturers": "m_id", "goods": "g_id"})
+
+
+def ingest_staff(spark: SparkSession, source: str) -> DataFrame:
+    """Validate worker records; accepted workers become a workers snapshot, rejects its quarantine."""
+    judged = publish_judged(spark, source, ingest.ingest_staff(_tables(spark, source)), run="ingest_staff")
+    return judged["workers"].select("w_id", "status", "rule")
+
+
+def ingest_discount_cards(spark: SparkSession, source: str) -> DataFrame:
+    """Validate loyalty cards; accepted cards become a discount_cards snapshot, rejects its quarantine."""
+    judged = publish_judged(spark, source, ingest.ingest_discount_cards(_tables(spark, source)), run="ingest_discount_cards")
+    return judged["discount_cards"].select("dc_id", "status", "rule")
