@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfstat.operators import audits, ingest, inventory, maintenance, procurement, sales, workforce
+from shelfstat.operators import audits, estimates, ingest, inventory, maintenance, procurement, sales, workforce
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
 from shelfstat.sources.tables import StoreTables, read_tables
 
@@ -444,3 +444,23 @@ def ingest_discount_cards(spark: SparkSession, source: str) -> DataFrame:
     """Validate loyalty cards; accepted cards become a discount_cards snapshot, rejects its quarantine."""
     judged = publish_judged(spark, source, ingest.ingest_discount_cards(_tables(spark, source)), run="ingest_discount_cards")
     return judged["discount_cards"].select("dc_id", "status", "rule")
+
+
+def approx_distinct_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct loyalty cards used per month."""
+    return estimates.approx_distinct_cards_by_month(_tables(spark, source))
+
+
+def approx_receipt_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of receipt value per month."""
+    return estimates.approx_receipt_value_quantiles(_tables(spark, source))
+
+
+def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty products with the most sale lines."""
+    return estimates.approx_top_products(_tables(spark, source))
+
+
+def forecast_daily_units(spark: SparkSession, source: str) -> DataFrame:
+    """December forecast of daily units for every product sold in November."""
+    return estimates.forecast_daily_units(_tables(spark, source))
