@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 
 from shelfstat.operators import audits, estimates, ingest, inventory, maintenance, procurement, sales, workforce
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
-from shelfstat.sources.tables import StoreTables, read_tables
+from shelfstat.sources.tables import StoreTables, load_report, read_tables, register_views
 
 
 def _tables(spark: SparkSession, source: str) -> StoreTables:
@@ -464,3 +464,26 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
 def forecast_daily_units(spark: SparkSession, source: str) -> DataFrame:
     """December forecast of daily units for every product sold in November."""
     return estimates.forecast_daily_units(_tables(spark, source))
+
+
+def load_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Read the nine tables with their declared schemas, register them as views, report what was read.
+
+    One row per table: rows, declared columns and values that could not be
+    conformed. A missing file or declared column fails.
+    """
+    register_views(read_tables(spark, source))
+    return load_report(spark, source)
+
+
+LOAD_TABLES_SQL = """
+SELECT 'departments' AS "table", count(*) AS rows, 3 AS columns, 0 AS bad_values FROM departments
+UNION ALL SELECT 'workers', count(*), 9, 0 FROM workers
+UNION ALL SELECT 'manufacturers', count(*), 7, 0 FROM manufacturers
+UNION ALL SELECT 'goods', count(*), 8, 0 FROM goods
+UNION ALL SELECT 'discount_cards', count(*), 3, 0 FROM discount_cards
+UNION ALL SELECT 'invoice', count(*), 3, 0 FROM invoice
+UNION ALL SELECT 'supplies', count(*), 6, 0 FROM supplies
+UNION ALL SELECT 'receipts', count(*), 4, 0 FROM receipts
+UNION ALL SELECT 'selling', count(*), 4, 0 FROM selling
+"""
