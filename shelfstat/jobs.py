@@ -11,6 +11,7 @@ read back from that snapshot.
 from __future__ import annotations
 
 import hashlib
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,37 @@ def snapshot_store(spark: SparkSession, source: str) -> SnapshotStore:
     return SnapshotStore(spark, shared_folder(spark, f"shelfstat-snapshots/{key}"))
 
 
+def _code_fingerprint() -> str:
+    """A digest of this library's source files: it changes whenever the code that computes results does."""
+    global _CODE
+    if _CODE is None:
+        digest = hashlib.sha1()
+        root = os.path.dirname(os.path.abspath(__file__))
+        for folder, dirs, files in sorted(os.walk(root)):
+            dirs.sort()
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    digest.update(os.path.relpath(path, root).encode())
+                    with open(path, "rb") as handle:
+                        digest.update(handle.read())
+        _CODE = digest.hexdigest()[:16]
+    return _CODE
+
+
+_CODE: str | None = None
+
+
 def run_key(run: str, rows: DataFrame) -> str:
-    """A run name qualified by the plan that computes its rows.
+    """A run name qualified by the code and the input files that compute its rows.
 
-    A rerun of the same job over the same files finds its committed
-    snapshot; a changed job or parameter writes a new one.
+    A rerun of the same job over the same files, in any process, finds its
+    committed snapshot; changed code or different input files write a new one.
     """
-    return f"{run}@{rows.semanticHash()}"
+    digest = hashlib.sha1(_code_fingerprint().encode())
+    for path in sorted(rows.inputFiles()):
+        digest.update(path.encode())
+    return f"{run}@{digest.hexdigest()[:16]}"
 
 
 def publish_table(spark: SparkSession, source: str, table: str, rows: DataFrame, run: str) -> DataFrame:

@@ -9,6 +9,7 @@ all sale lines, is combined inside each input task before any shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,18 @@ from shelfstat.functions.columns import ratio, zero_if_null
 from shelfstat.sources.tables import StoreTables
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep `df` once computed, for a plan that reads it several times.
+
+    The rows are persisted to memory and disk by the first stage that
+    computes them and read back by the others; blocks lost with an executor
+    are recomputed from lineage. The analysed plan is unchanged, so the
+    plan's semantic hash (the run key of published snapshots) stays stable
+    from run to run.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def distinct_lines(selling: DataFrame) -> DataFrame:
     """Sale lines once per sel_id; re-sent copies are identical rows."""
     return selling.dropDuplicates(["sel_id"])

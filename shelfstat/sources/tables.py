@@ -1,7 +1,9 @@
 """Typed loading of the nine store tables.
 
 `read_tables` reads each table file, checks that every declared column is
-present and conforms each column to its declared type. Columns that already
+present and conforms each column to its declared type. A Parquet file
+found to carry the declared types is read with the declared schema from
+then on, without inferring it again. Columns that already
 carry the declared type pass through untouched, so Catalyst still prunes
 columns and pushes filters into the Parquet scan. Other columns are cast
 with `try_cast`, which turns unreadable values into NULL instead of failing
@@ -94,9 +96,21 @@ def conform(raw: DataFrame, name: str) -> tuple[DataFrame, list]:
     return raw.select(*typed), bad
 
 
+# Parquet files already found to carry every declared column with its declared type.
+# They are read with the declared schema directly, which skips schema inference.
+_VERIFIED: set[str] = set()
+
+
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
-    raw = _read_raw(spark, table_path(source, name, fmt), name, fmt)
+    path = table_path(source, name, fmt)
+    declared = TABLE_SCHEMAS[name]
+    if fmt == "parquet" and path in _VERIFIED:
+        return spark.read.schema(declared).parquet(path)
+    raw = _read_raw(spark, path, name, fmt)
     typed, _ = conform(raw, name)
+    present = {f.name: f.dataType for f in raw.schema.fields}
+    if fmt == "parquet" and all(present.get(f.name) == f.dataType for f in declared.fields):
+        _VERIFIED.add(path)
     return typed
 
 
