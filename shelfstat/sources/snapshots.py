@@ -1,7 +1,8 @@
 """Immutable table snapshots with all-or-nothing visibility.
 
-A snapshot of table T with version v lives in its own folder
-`<root>/<T>/v=<v>` and is never written over once committed. Visibility is
+A snapshot of table T lives in its own folder `<root>/<T>/snapshot=<name>`,
+named after the run that writes it, and is never written over once
+committed. Versions are numbered in commit order by the manifest. Visibility is
 decided by the table's manifest, `<root>/<T>/_manifest`, a small Parquet
 dataset with one row per committed snapshot. A snapshot is committed by
 appending its manifest row after its data write has finished, so a reader
@@ -10,8 +11,8 @@ moves the files of one write into place at job commit, so the manifest
 append itself is all-or-nothing.
 
 A run stopped before its manifest row was written leaves an uncommitted
-folder behind; the next write of that version replaces it (overwrite mode
-on a folder no committed reader points at). A run identified by a `run`
+folder behind; the rerun of that run writes the same folder and replaces
+it (overwrite mode on a folder no committed reader points at). A run identified by a `run`
 name that already committed returns its snapshot instead of writing again,
 so a rerun after a completed run neither doubles rows nor applies a
 non-idempotent change twice. Derived snapshots record their base version
@@ -22,7 +23,9 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +71,21 @@ class SnapshotStore:
         return f"{self.root}/{table}/_manifest"
 
     def snapshot_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={int(version)}"
+        """Folder of committed snapshot `version` of `table`."""
+        snaps = [s for s in self.committed(table) if s.version == int(version)]
+        if not snaps:
+            raise FileNotFoundError(f"no committed snapshot of {table!r} at version {version}")
+        return snaps[-1].path
+
+    def run_path(self, table: str, run: str | None) -> str:
+        """The folder a write of `table` by `run` goes to.
+
+        A named run always writes the same folder, so its rerun replaces what
+        a stopped attempt left there; runs never share a folder, so writers
+        of one table never collide. An unnamed write gets a fresh folder.
+        """
+        name = hashlib.sha1(run.encode()).hexdigest()[:20] if run is not None else uuid.uuid4().hex
+        return f"{self.root}/{table}/snapshot={name}"
 
     def manifest(self, table: str) -> DataFrame:
         try:
@@ -111,7 +128,7 @@ class SnapshotStore:
             if done:
                 return done[-1]
         version = (snaps[-1].version + 1) if snaps else 1
-        snap = Snapshot(table, version, self.snapshot_path(table, version), base, run)
+        snap = Snapshot(table, version, self.run_path(table, run), base, run)
         df.write.mode("overwrite").parquet(snap.path)
         self._commit(snap)
         return snap

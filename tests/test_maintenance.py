@@ -176,10 +176,12 @@ def test_snapshot_store_reruns_and_widened_schema(spark, scratch):
     again = store.write(t.selling, "selling", run="copy")
     assert first == again and len(store.committed("selling")) == 1
     assert sorted(tuple(r) for r in store.read("selling").collect()) == sorted(tuple(r) for r in t.selling.collect())
-    # A stopped run leaves an uncommitted folder that the next write of that version replaces.
-    t.goods.write.parquet(store.snapshot_path("selling", 2))
+    # A stopped run leaves an uncommitted folder that the rerun of that run replaces.
+    t.goods.write.parquet(store.run_path("selling", "next"))
+    assert len(store.committed("selling")) == 1
     second = store.write(t.selling.limit(1), "selling", run="next")
     assert second.version == 2 and store.read("selling", 2).count() == 1
+    assert store.read("selling", 2).columns == t.selling.columns
 
     old = store.write(t.manufacturers, "manufacturers")
     wide = mt.widen_schema(t.manufacturers.schema, "m_website", StringType())
