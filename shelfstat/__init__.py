@@ -11,9 +11,11 @@ Layout:
     functions/  column expressions shared by the jobs (money, ratios, dates)
     plans/      shared frames: the ledger, joined sale and supply lines,
                 latest lots, running totals and stock admission
-    operators/  the reports, audits, ingest validations and table updates
+    operators/  the reports, audits, ingest validations, table updates
+                and estimates
     streaming/  Structured Streaming jobs over arriving table files
     jobs        one entry point per job, taking (spark, source folder)
+    refresh     the nightly load, validate, rebuild and publish run
 """
 
 from shelfstat.sources.tables import StoreTables, read_tables
