@@ -206,19 +206,30 @@ def stream_receipt_alerts(
     receipts that arrived earlier, in either order: every receipt is kept
     in `state` twice, partitioned by id range (for the predecessor rule)
     and by month (for the same-instant rule), and each batch reads only the
-    ranges and months it touches. New alerts are those not raised before;
-    they are appended to `alerts` in the batch's own folder.
+    ranges and months it touches. New alerts are those not raised before
+    (looked up in the id ranges of the batch's alerts only); they are
+    appended to `alerts` in the batch's own folder, partitioned by id range.
     """
     w = workers.select(F.col("w_id").alias("_w"), "w_job", "w_employment_date", "w_firing_date").dropDuplicates(["_w"])
     by_id, by_month = f"{state}/by_id", f"{state}/by_month"
     stream = file_stream(spark, receipts_dir, "receipts", files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("t_id", "t_date_time", "t_w_id").dropDuplicates(["t_id"])
+        incoming = batch.select("t_id", "t_date_time", "t_w_id").dropDuplicates(["t_id"])
+        # Id ranges holding an incoming receipt, its predecessor or its successor.
+        buckets = [
+            row.b
+            for row in incoming.select(F.explode(F.array(F.col("t_id") - 1, F.col("t_id"), F.col("t_id") + 1)).alias("x"))
+            .select(F.expr(f"x div {ID_BUCKET}").alias("b"))
+            .distinct()
+            .collect()
+        ]
         seen = _batches_before(spark, by_id, batch_id)
         if seen is not None:
-            new = new.join(seen.select("t_id"), "t_id", "left_anti")
-        new = new.withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}")).withColumn("month", F.trunc(F.to_date("t_date_time"), "month"))
+            incoming = incoming.join(seen.filter(F.col("bucket").isin(buckets)).select("t_id"), "t_id", "left_anti")
+        new = incoming.withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}")).withColumn(
+            "month", F.trunc(F.to_date("t_date_time"), "month")
+        )
         _write_batch(new, by_id, batch_id, partition="bucket")
         new = spark.read.parquet(f"{by_id}/batch_id={int(batch_id)}")
         _write_batch(new, by_month, batch_id, partition="month")
@@ -248,14 +259,6 @@ def stream_receipt_alerts(
             )
         )
 
-        # Id ranges holding a new receipt, its predecessor or its successor.
-        buckets = [
-            row.b
-            for row in mine.select(F.explode(F.array(F.col("t_id") - 1, F.col("t_id"), F.col("t_id") + 1)).alias("x"))
-            .select(F.expr(f"x div {ID_BUCKET}").alias("b"))
-            .distinct()
-            .collect()
-        ]
         months = [row.month for row in new.select("month").distinct().collect()]
         near = (
             spark.read.parquet(by_id).filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= F.lit(int(batch_id))))
@@ -291,10 +294,14 @@ def stream_receipt_alerts(
         for part in (sequence, same):
             if part is not None:
                 raised = raised.unionByName(part)
+        raised = raised.withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}"))
         earlier = _batches_before(spark, alerts, batch_id)
         if earlier is not None:
-            raised = raised.join(earlier.select("t_id", "rule"), ["t_id", "rule"], "left_anti")
-        _write_batch(raised.distinct(), alerts, batch_id)
+            # Only the id ranges of this batch's alerts can hold an alert raised before.
+            ranges = [row.bucket for row in raised.select("bucket").distinct().collect()]
+            earlier = earlier.filter(F.col("bucket").isin(ranges)).select("t_id", "rule")
+            raised = raised.join(earlier, ["t_id", "rule"], "left_anti")
+        _write_batch(raised.distinct(), alerts, batch_id, partition="bucket")
 
     return _start(stream, sink, checkpoint, "receipt_alerts", "append", continuous)
 
