@@ -512,3 +512,8 @@ UNION ALL SELECT 'supplies', count(*), 6, 0 FROM supplies
 UNION ALL SELECT 'receipts', count(*), 4, 0 FROM receipts
 UNION ALL SELECT 'selling', count(*), 4, 0 FROM selling
 """
+
+
+def stock_cover_days(spark: SparkSession, source: str) -> DataFrame:
+    """Days of stock left per supplied product at its sales rate over the last four weeks."""
+    return inventory.stock_cover_days(_tables(spark, source))

@@ -15,9 +15,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstat.functions.columns import amount, ratio, zero_if_null
+from shelfstat.functions.columns import amount, as_date, day_start, ratio, zero_if_null
 from shelfstat.functions.duckdb_sql import LEDGER, LINES, rounded_div
-from shelfstat.plans.frames import distinct_lines, ledger
+from shelfstat.plans.frames import distinct_lines, ledger, line_times
+from shelfstat.sources.schema import DEFAULT_AS_OF
 from shelfstat.sources.tables import StoreTables
 
 BUSINESS_START = dt.date(2011, 1, 1)
@@ -439,3 +440,44 @@ SELECT month, d_id, CAST(coalesce((SELECT sum(delta) FROM moves
         WHERE moves.g_d_id = d_id AND moves.ts < month + INTERVAL 1 MONTH), 0) AS BIGINT) AS stock
 FROM depts, months
 """
+
+
+def stock_cover_days(t: StoreTables, as_of: dt.date = DEFAULT_AS_OF, window_days: int = 28) -> DataFrame:
+    """Days of stock left per supplied product at its recent daily sales rate.
+
+    daily_units = units of distinct sale lines on receipts dated in the
+    `window_days` days ending on as_of, divided by window_days, at 4
+    decimals; cover_days = stock / daily_units at 1 decimal, NULL when the
+    product sold nothing in the window. Negative stock gives negative cover.
+    """
+    end = as_date(as_of)
+    start = end - dt.timedelta(days=window_days - 1)
+    recent = (
+        line_times(t)
+        .filter((F.col("t_date_time") >= day_start(start)) & (F.col("t_date_time") < day_start(end + dt.timedelta(days=1))))
+        .groupBy(F.col("sel_g_id").alias("_g"))
+        .agg(F.sum(zero_if_null("sel_units_amount")).cast("bigint").alias("_recent"))
+    )
+    stock = _supplied(t).select("g_id", "g_name", "stock")
+    joined = stock.join(recent, stock.g_id == recent._g, "left").withColumn("_recent", zero_if_null("_recent"))
+    days = F.lit(int(window_days)).cast("decimal(20,0)")
+    return joined.select(
+        "g_id",
+        "g_name",
+        "stock",
+        ratio(F.col("_recent").cast("decimal(20,0)"), days, 4).alias("daily_units"),
+        ratio(F.col("stock").cast("decimal(20,0)") * days, F.when(F.col("_recent") != 0, F.col("_recent")).cast("decimal(20,0)"), 1)
+        .cast("decimal(38,1)")
+        .alias("cover_days"),
+    )
+
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH r AS (SELECT sel_g_id AS g, sum(coalesce(sel_units_amount, 0)) AS recent
+           FROM {LINES} l JOIN receipts ON sel_t_id = t_id
+           WHERE t_date_time >= TIMESTAMP '2017-12-04 00:00:00' AND t_date_time < TIMESTAMP '2018-01-01 00:00:00'
+           GROUP BY 1)
+SELECT g_id, g_name, stock, {rounded_div('coalesce(recent, 0)', '28', 4)} AS daily_units,
+       {rounded_div('stock * 28', 'coalesce(recent, 0)', 1)} AS cover_days
+FROM {LEDGER} LEFT JOIN r ON g = g_id WHERE has_supply
+"""

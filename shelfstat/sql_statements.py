@@ -34,6 +34,7 @@ STATEMENTS = {
     "department_inventory_health": (inv.department_inventory_health, inv.DEPARTMENT_INVENTORY_HEALTH_SQL),
     "manufacturer_scorecard": (inv.manufacturer_scorecard, inv.MANUFACTURER_SCORECARD_SQL),
     "monthly_stock_by_department": (inv.monthly_stock_by_department, inv.MONTHLY_STOCK_BY_DEPARTMENT_SQL),
+    "stock_cover_days": (inv.stock_cover_days, inv.STOCK_COVER_DAYS_SQL),
     "daily_product_sales": (sales.daily_product_sales, sales.DAILY_PRODUCT_SALES_SQL),
     "department_daily_sales": (sales.department_daily_sales, sales.DEPARTMENT_DAILY_SALES_SQL),
     "receipt_pricing": (sales.receipt_pricing, sales.RECEIPT_PRICING_SQL),
