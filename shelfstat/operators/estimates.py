@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import as_date
-from shelfstat.plans.frames import distinct_lines, line_times
+from shelfstat.plans.frames import distinct_lines, line_times, lines_by_receipt
 from shelfstat.sources.tables import StoreTables
 
 # Relative standard deviation of the distinct-count sketch; 5 % bounds hold with a wide margin.
@@ -40,7 +40,7 @@ def approx_distinct_cards_by_month(t: StoreTables, rsd: float = CARD_SKETCH_RSD)
 
 def receipt_values(t: StoreTables) -> DataFrame:
     """t_id, t_date_time, value: receipt gross over distinct lines whose product exists."""
-    lines = distinct_lines(t.selling)
+    lines = lines_by_receipt(t.selling)
     g = t.goods.select("g_id", "g_retail_price")
     per = (
         lines.join(g, lines.sel_g_id == g.g_id)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import amount, as_date, day_start, ratio, zero_if_null
 from shelfstat.functions.duckdb_sql import LEDGER, LINES, rounded_div
-from shelfstat.plans.frames import distinct_lines, ledger, line_times
+from shelfstat.plans.frames import ledger, line_times, lines_by_receipt
 from shelfstat.sources.schema import DEFAULT_AS_OF
 from shelfstat.sources.tables import StoreTables
 
@@ -400,7 +400,7 @@ def monthly_stock_by_department(
         .join(g, F.col("s_g_id") == F.col("g_id"))
         .select("g_d_id", F.col("i_date_time").alias("ts"), zero_if_null("s_units_amount").cast("bigint").alias("delta"))
     )
-    lines = distinct_lines(t.selling)
+    lines = lines_by_receipt(t.selling)
     sold = (
         lines.join(t.receipts, F.col("sel_t_id") == F.col("t_id"))
         .join(g, F.col("sel_g_id") == F.col("g_id"))
