@@ -66,6 +66,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition: str | None
     writer.parquet(f"{path}/batch_id={int(batch_id)}")
 
 
+def _read_batch(spark: SparkSession, path: str, batch_id: int, like: DataFrame) -> DataFrame:
+    """Read back what batch `batch_id` wrote to `path`, with the schema it was written with.
+
+    The explicit schema keeps an empty batch readable: a partitioned write of
+    no rows leaves no files to infer a schema from.
+    """
+    return spark.read.schema(like.schema).parquet(f"{path}/batch_id={int(batch_id)}")
+
+
 def _publish_version(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
     """Write the output table as of batch `batch_id`; readers take the highest complete version."""
     df.write.mode("overwrite").parquet(f"{path}/version={int(batch_id)}")
@@ -165,7 +174,7 @@ def stream_hourly_sales(
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, state, batch_id, partition="month")
         # Read back what was written: later steps reuse the batch without recomputing it.
-        batch = spark.read.parquet(f"{state}/batch_id={int(batch_id)}")
+        batch = _read_batch(spark, state, batch_id, batch)
         # Months touched by this batch: at most one per calendar month of the business span.
         months = [row.month for row in batch.select("month").distinct().collect()]
         current = _latest_output(spark, output, batch_id)
@@ -211,7 +220,7 @@ def stream_receipt_alerts(
     appended to `alerts` in the batch's own folder, partitioned by id range.
     """
     w = workers.select(F.col("w_id").alias("_w"), "w_job", "w_employment_date", "w_firing_date").dropDuplicates(["_w"])
-    by_id, by_month = f"{state}/by_id", f"{state}/by_month"
+    by_id, by_month, candidates = f"{state}/by_id", f"{state}/by_month", f"{state}/candidates"
     stream = file_stream(spark, receipts_dir, "receipts", files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -231,7 +240,7 @@ def stream_receipt_alerts(
             "month", F.trunc(F.to_date("t_date_time"), "month")
         )
         _write_batch(new, by_id, batch_id, partition="bucket")
-        new = spark.read.parquet(f"{by_id}/batch_id={int(batch_id)}")
+        new = _read_batch(spark, by_id, batch_id, new)
         _write_batch(new, by_month, batch_id, partition="month")
         mine = new.select("t_id", "t_date_time", "t_w_id")
 
@@ -294,18 +303,26 @@ def stream_receipt_alerts(
         for part in (sequence, same):
             if part is not None:
                 raised = raised.unionByName(part)
-        raised = raised.withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}"))
+        # The batch's candidate alerts are computed once, written, and read back for the steps below.
+        _write_batch(raised.distinct().withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}")), candidates, batch_id)
+        raised = spark.read.schema("t_id bigint, rule string, bucket bigint").parquet(f"{candidates}/batch_id={int(batch_id)}")
         earlier = _batches_before(spark, alerts, batch_id)
         if earlier is not None:
             # Only the id ranges of this batch's alerts can hold an alert raised before.
             ranges = [row.bucket for row in raised.select("bucket").distinct().collect()]
             earlier = earlier.filter(F.col("bucket").isin(ranges)).select("t_id", "rule")
             raised = raised.join(earlier, ["t_id", "rule"], "left_anti")
-        _write_batch(raised.distinct(), alerts, batch_id, partition="bucket")
+        _write_batch(raised, alerts, batch_id, partition="bucket")
 
     return _start(stream, sink, checkpoint, "receipt_alerts", "append", continuous)
 
 
+ALERT_SCHEMA = "t_id bigint, rule string"
+
+
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """All alerts raised so far (one row per receipt and rule)."""
-    return spark.read.parquet(alerts).select("t_id", "rule")
+    """All alerts raised so far (one row per receipt and rule); empty when none was raised."""
+    found = _read_or_none(spark, alerts)
+    if found is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return found.select("t_id", "rule")
