@@ -186,10 +186,20 @@ class TextEncoder:
     def __init__(self, vocab: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocab, self.split = vocab, regex.compile(pattern).findall
         self.words = WordCache(self._encode)
+        self.pieces: dict[str, list[int]] = {}
 
     def _encode(self, text: str) -> tuple[int, ...]:
-        encode = self.vocab.encode_piece
-        return tuple(t for piece in self.split(text) for t in encode(piece.encode()))
+        out: list[int] = []
+        for piece in self.split(text):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = self.vocab.encode_piece(piece.encode())
+                if len(self.pieces) >= CACHE_SIZE:
+                    self.pieces.clear()
+                if len(piece) <= 64:
+                    self.pieces[piece] = ids
+            out += ids
+        return tuple(out)
 
     def encode(self, text: str | None) -> list[int]:
         return list(chain.from_iterable(self.words.parts(text))) if text else []

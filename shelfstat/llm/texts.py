@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,12 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/documents.parquet")
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """`docs` with another text, and with its length in n_chars if there is such a column."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dict[str, list]]], schema: str) -> DataFrame:
     """Apply a function of column lists to each Arrow batch of `df`.
 
