@@ -18,6 +18,17 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/documents.parquet")
 
 
+def learning_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """All of `rows`, or about `limit` of them if there are more, chosen by a hash of their doc_id."""
+    share = limit / max(limit, rows.count())
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document: crc32 of its id as text, modulo `folds`; a null id is in fold 0."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """`docs` with another text, and with its length in n_chars if there is such a column."""
     changed = docs.withColumn("text", text)
