@@ -18,6 +18,11 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/documents.parquet")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once for each row, however often `use` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def learning_rows(rows: DataFrame, limit: int) -> DataFrame:
     """All of `rows`, or about `limit` of them if there are more, chosen by a hash of their doc_id."""
     share = limit / max(limit, rows.count())
