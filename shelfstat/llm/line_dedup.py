@@ -15,12 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm.texts import let, read_documents, with_text
+from shelfstat.llm.texts import SPACE, let, read_documents, with_text
 from shelfstat.sources.snapshots import shared_folder
 
 #: Ids sort rows without one last.
 LAST_ID = (1 << 63) - 1
-SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

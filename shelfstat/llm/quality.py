@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm.texts import ASCII_SPACE, let, read_documents
+from shelfstat.llm.texts import SPACE, let, read_documents, words_of
 
-SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -66,10 +65,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """doc_id and the measurements of every whole text, as longs; a null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(SPACE)) != "")
-    trimmed = F.btrim(text, F.lit(SPACE))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{ASCII_SPACE}+"))
     without = lambda signs: F.char_length(F.translate(text, signs, ""))
-    of_words = let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
+    of_words = let(words_of(text), lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     measured = docs.select(
         "doc_id",

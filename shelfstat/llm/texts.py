@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Words are separated by the ASCII white space characters; this is the same set in Java's and Python's patterns.
-ASCII_SPACE = r"[\x20\x09-\x0D]"
+#: Words are separated by the ASCII white space characters; Python's bytes.split() uses the same set.
+SPACE = " \t\n\x0b\f\r"
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/documents.parquet")
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text as an array; none for null."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use` of a value that is computed once for each row, however often `use` reads it."""
     return F.transform(F.array(value), use)[0]
