@@ -13,63 +13,63 @@ from __future__ import annotations
 
 import numpy as np
 
-PLACE = (1 << 32) - 1
-
-
 class SuffixOrder:
     """All suffixes of some strings in order, after `insert` had every column.
 
-    `transform` has a number symbol << 32 | place for each suffix but the
-    empty ones: its first symbol, and where the suffix after that symbol is.
-    It is sorted, so it lists the suffixes behind the empty ones in order.
+    `transform` has a number for each suffix but the empty ones: its first
+    symbol, and in the lower bits where the suffix after that symbol is. It is
+    sorted, so it lists the suffixes behind the empty ones in order.
     `common[i]` is how many symbols suffix i shares with the one before.
     `first[r]` is the place of the longest suffix of string r so far.
     """
 
-    def __init__(self, strings: int):
+    def __init__(self, strings: int, size: int):
+        """`size` is the number of symbols that will come, or more."""
         self.strings = strings
-        self.transform = np.zeros(0, np.int64)
+        self.kind, self.shift = (np.uint32, 24) if strings + size < 1 << 24 else (np.uint64, 48)
+        self.places = self.kind((1 << self.shift) - 1)
+        self.transform = np.zeros(0, self.kind)
         self.common = np.zeros(strings + 1, np.uint8)  # one more, so that ranges may end behind the last
-        self.first = np.arange(strings)
+        self.first = np.arange(strings, dtype=self.kind)
 
-    def _shared(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """1 + the least common prefix in each range; 0 where there is no range (start < 0)."""
-        out = np.zeros(len(start), np.uint8)
-        some = np.flatnonzero(start >= 0)
+    def _shared(self, start: np.ndarray, end: np.ndarray, some: np.ndarray) -> np.ndarray:
+        """1 + the least common prefix in each range that is among `some`, and 0 for the others."""
+        out, some = np.zeros(len(start), np.uint8), np.flatnonzero(some)
         if len(some):
-            some = some[np.argsort(-start[some], kind="stable")]  # descending, so that nothing between two ranges is read
-            ranges = np.stack([start[some], end[some]], 1).ravel()
+            some = some[np.argsort(start[some])[::-1]]  # descending, so that nothing between two ranges is read
+            ranges = np.empty(2 * len(some), np.int64)
+            ranges[::2], ranges[1::2] = start[some], end[some]
             out[some] = np.minimum.reduceat(self.common, ranges)[::2] + 1
         return out
 
     def insert(self, symbols: np.ndarray) -> None:
         """Put a symbol (from 1) before each string's longest suffix; 0 leaves the string as it is."""
         growing = np.flatnonzero(symbols)
-        keys = symbols[growing].astype(np.int64) << 32 | self.first[growing]
+        keys = symbols[growing].astype(self.kind) << self.kind(self.shift) | self.first[growing]
         order = np.argsort(keys)
         growing, keys = growing[order], keys[order]
         at = np.searchsorted(self.transform, keys) + np.arange(len(keys))
         old = np.ones(len(self.transform) + len(keys), bool)
         old[at] = False
-        transform = np.empty(len(old), np.int64)
+        old = np.flatnonzero(old)
+        transform = np.empty(len(old) + len(keys), self.kind)
         transform[old], transform[at] = self.transform, keys
 
         # Neighbours with the same first symbol share it and what the suffixes behind it share.
-        before, after = transform[np.maximum(at - 1, 0)], transform[np.minimum(at + 1, len(old) - 1)]
-        place = keys & PLACE
-        has_before = (at > 0) & (before >> 32 == keys >> 32)
-        has_after = (at + 1 < len(old)) & (after >> 32 == keys >> 32)
-        with_before = self._shared(np.where(has_before, (before & PLACE) + 1, -1), place + 1)
-        with_after = self._shared(np.where(has_after, place + 1, -1), (after & PLACE) + 1)
-
-        kept = np.concatenate([np.ones(self.strings, bool), old, [True]])
-        common = np.zeros(len(kept), np.uint8)
-        common[kept] = self.common
+        before, after = transform[np.maximum(at - 1, 0)], transform[np.minimum(at + 1, len(transform) - 1)]
+        place, symbol = keys & self.places, keys >> self.kind(self.shift)
+        has_before = (at > 0) & (before >> self.kind(self.shift) == symbol)
+        has_after = (at + 1 < len(transform)) & (after >> self.kind(self.shift) == symbol)
+        with_before = self._shared((before & self.places) + 1, place + 1, has_before)
+        with_after = self._shared(place + 1, (after & self.places) + 1, has_after)
+
+        common = np.zeros(self.strings + len(transform) + 1, np.uint8)
+        common[self.strings + old] = self.common[self.strings : -1]
         common[self.strings + at + 1] = with_after
         common[self.strings + at] = with_before
-        common[-1] = 0
-        moved = np.flatnonzero(kept)  # where each suffix, by its old place, is now
-        self.transform = (transform >> 32 << 32) | moved[transform & PLACE]
+        # where each suffix, by its old place, is now
+        moved = np.concatenate([np.arange(self.strings), self.strings + old]).astype(self.kind)
+        self.transform = transform & ~self.places | moved[transform & self.places]
         self.common = common
         self.first = moved[self.first]
         self.first[growing] = self.strings + at
@@ -83,7 +83,7 @@ def sort_suffixes(strings: list[bytes]) -> SuffixOrder:
     from_end = np.repeat(np.cumsum(lengths), lengths) - 1 - np.arange(len(data))
     columns = np.zeros((int(lengths.max(initial=0)), len(strings)), np.uint8)
     columns[from_end, row] = data + 1  # UTF-8 has no byte 255
-    found = SuffixOrder(len(strings))
+    found = SuffixOrder(len(strings), len(data))
     for symbols in columns:
         found.insert(symbols)
     return found
@@ -94,11 +94,11 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[
     order = sort_suffixes(strings)
     counts = np.fromiter((max(0, len(s) - length + 1) for s in strings), np.int64, len(strings))
     found = np.full((int(counts.max(initial=0)), len(strings)), -1, np.int64)
-    at, live = order.first.copy(), np.flatnonzero(counts)
+    at, live = order.first.astype(np.int64), np.flatnonzero(counts)
     for step in range(len(found)):
         found[step, live] = at[live]
         live = live[counts[live] > step + 1]
-        at[live] = order.transform[at[live] - order.strings] & PLACE
+        at[live] = order.transform[at[live] - order.strings] & order.places
     # suffixes that share `length` bytes are neighbours
     same = np.cumsum(order.common[:-1] < length)
     least = np.full(int(same[-1]) + 1 if len(same) else 1, np.iinfo(np.int64).max)
