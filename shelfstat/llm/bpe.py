@@ -206,26 +206,39 @@ class TextEncoder:
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode every whole text and decode it again.
+    """Encode every whole text: doc_id and ids, one row for each row of `docs`.
+
+    Repeated rows and null doc_ids stay as they are. A null text counts as
+    empty and has no ids. Columns other than doc_id and text are ignored.
+    """
+
+    def make():
+        encoder = TextEncoder(vocabulary(ranks_path))
+        return lambda rows: {"doc_id": rows["doc_id"], "ids": list(map(encoder.encode, rows["text"]))}
+
+    return map_rows(docs.select("doc_id", "text"), make, "doc_id long, ids array<int>")
+
+
+def check_round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Encode and decode every whole text, and keep hashes only, which takes little room.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by
-    commas) and decoded_sha256 (of the decoded bytes), one row for each row
-    of `docs`, repeated rows and null doc_ids included. A null text counts
-    as empty: no tokens and the hashes of the empty string. Columns other
-    than doc_id and text are ignored.
+    commas) and decoded_sha256 (of the decoded bytes) for the rows that
+    `encode_texts` returns.
     """
 
     def make():
         encoder = TextEncoder(vocabulary(ranks_path))
         decimal = {rank: str(rank) for rank in encoder.vocab.token_bytes}
+        sha256 = lambda data: hashlib.sha256(data).hexdigest()
 
         def work(rows):
             out = {"doc_id": rows["doc_id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
             for text in rows["text"]:
                 ids = encoder.encode(text)
                 out["n_tokens"].append(len(ids))
-                out["ids_sha256"].append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                out["decoded_sha256"].append(hashlib.sha256(encoder.vocab.decode(ids)).hexdigest())
+                out["ids_sha256"].append(sha256(",".join(map(decimal.__getitem__, ids)).encode()))
+                out["decoded_sha256"].append(sha256(encoder.vocab.decode(ids)))
             return out
 
         return work
@@ -235,4 +248,4 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, source: str) -> DataFrame:
     """Token counts and round-trip hashes of the documents under the multilingual vocabulary."""
-    return encode_texts(read_documents(spark, source), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return check_round_trip(read_documents(spark, source), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstat.llm.texts import SPACE, let, read_documents, with_text
+from shelfstat.llm.texts import SPACE, let, read_documents
 from shelfstat.sources.snapshots import shared_folder
 
 #: Ids sort rows without one last.
@@ -115,8 +115,9 @@ def drop_seen_lines(docs: DataFrame, least_length: int = 10, batches: int = 4) -
 def without_seen_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
     """All rows and columns of `docs`, their texts without the lines that `drop_seen_lines` drops."""
     found = drop_seen_lines(docs, least_length)
-    text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    return with_text(found.select(F.col("row").withField("text", text).alias("row")).select("row.*"), F.col("text"))
+    length = F.col("row").withField("n_chars", F.char_length("kept").cast("long")) if "n_chars" in docs.columns else F.col("row")
+    row = F.when(F.col("n_dropped") > 0, length.withField("text", F.col("kept"))).otherwise(F.col("row"))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -41,9 +41,11 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """`docs` with another text, and with its length in n_chars if there is such a column."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
+    """`docs` with another text; where it differs, n_chars, if there is such a column, becomes its length."""
+    columns = {"text": text}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.char_length(text).cast("long"))
+    return docs.withColumns(columns)
 
 
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dict[str, list]]], schema: str) -> DataFrame:
