@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfstat.operators import audits, estimates, ingest, inventory, maintenance, procurement, sales, workforce
+from shelfstat.sources.files import files_version
+from shelfstat.sources.schema import TABLE_NAMES
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
-from shelfstat.sources.tables import StoreTables, load_report, read_tables, register_views
+from shelfstat.sources.tables import StoreTables, load_report, read_tables, register_views, table_path
 
 
 def _tables(spark: SparkSession, source: str) -> StoreTables:
@@ -54,21 +57,37 @@ def _code_fingerprint() -> str:
 _CODE: str | None = None
 
 
-def run_key(run: str, rows: DataFrame) -> str:
-    """A run name qualified by the code and the input files that compute its rows.
+def run_key(spark: SparkSession, source: str, run: str) -> str:
+    """A run name qualified by the code and the source files that its rows are computed from.
 
     A rerun of the same job over the same files, in any process, finds its
-    committed snapshot; changed code or different input files write a new one.
+    committed snapshot. Changed code, or a file replaced under the same name,
+    writes a new one.
     """
     digest = hashlib.sha1(_code_fingerprint().encode())
-    for path in sorted(rows.inputFiles()):
-        digest.update(path.encode())
+    for table in TABLE_NAMES:
+        digest.update(files_version(spark, table_path(source, table)).encode())
     return f"{run}@{digest.hexdigest()[:16]}"
 
 
 def publish_table(spark: SparkSession, source: str, table: str, rows: DataFrame, run: str) -> DataFrame:
     """Write `rows` as a new snapshot of `table` (once per run) and return the rows read back."""
-    snap = snapshot_store(spark, source).write(rows, table, run=run_key(run, rows))
+    snap = snapshot_store(spark, source).write(rows, table, run=run_key(spark, source, run))
+    return spark.read.parquet(snap.path)
+
+
+def change_table(spark: SparkSession, source: str, table: str, change: Callable[[StoreTables], DataFrame], run: str | None, name: str) -> DataFrame:
+    """Publish a changed `table`.
+
+    Without `run`, the change is applied to the source table, once for each
+    version of the source files. With `run`, it is applied to the table's newest
+    snapshot, so each new run changes the table again. A retry of a run starts
+    from the snapshot that the run started from, never from its own output.
+    """
+    tables = _tables(spark, source)
+    if run is None:
+        return publish_table(spark, source, table, change(tables), run=name)
+    snap = snapshot_store(spark, source).derive(table, lambda rows: change(tables.replace(**{table: rows})), f"{name}:{run}", seed=tables.table(table))
     return spark.read.parquet(snap.path)
 
 
@@ -277,15 +296,13 @@ def retire_workers(spark: SparkSession, source: str) -> DataFrame:
     rows = workforce.retire_workers(_tables(spark, source))
     return publish_table(spark, source, "workers", rows, run="retire_workers")
 
-def seniority_raise(spark: SparkSession, source: str) -> DataFrame:
-    """The workers table with the longest-serving active worker's salary raised by percent. Published as a new workers snapshot."""
-    rows = workforce.seniority_raise(_tables(spark, source))
-    return publish_table(spark, source, "workers", rows, run="seniority_raise")
+def seniority_raise(spark: SparkSession, source: str, run: str | None = None) -> DataFrame:
+    """The workers table with the longest-serving active worker's salary raised by percent; see `change_table` for `run`."""
+    return change_table(spark, source, "workers", workforce.seniority_raise, run, "seniority_raise")
 
-def loyalty_upgrade(spark: SparkSession, source: str) -> DataFrame:
-    """The cards table with one more discount point for clients who spent above min_spend. Published as a new discount_cards snapshot."""
-    rows = workforce.loyalty_upgrade(_tables(spark, source))
-    return publish_table(spark, source, "discount_cards", rows, run="loyalty_upgrade")
+def loyalty_upgrade(spark: SparkSession, source: str, run: str | None = None) -> DataFrame:
+    """The cards table with one more discount point for clients who spent above min_spend; see `change_table` for `run`."""
+    return change_table(spark, source, "discount_cards", workforce.loyalty_upgrade, run, "loyalty_upgrade")
 
 def check_worker_dates(spark: SparkSession, source: str) -> DataFrame:
     """Workers born after hire, fired before hire, or hired at 16 or younger."""
@@ -335,7 +352,7 @@ def check_stock_available(spark: SparkSession, source: str) -> DataFrame:
 def publish_tables(spark: SparkSession, source: str, frames: dict[str, DataFrame], run: str) -> dict[str, str]:
     """Write each frame as a new snapshot of its table; returns table -> snapshot path."""
     store = snapshot_store(spark, source)
-    return {name: store.write(frame, name, run=run_key(run, frame)).path for name, frame in frames.items()}
+    return {name: store.write(frame, name, run=run_key(spark, source, run)).path for name, frame in frames.items()}
 
 
 def update_where(spark: SparkSession, source: str) -> DataFrame:
@@ -373,7 +390,7 @@ def cascade_delete(spark: SparkSession, source: str, d_id: int = 7) -> DataFrame
     deleted, after = maintenance.cascade_delete(t, "departments", F.col("d_id") == F.lit(int(d_id)))
     run = f"cascade_delete:departments:{int(d_id)}"
     store = snapshot_store(spark, source)
-    log = store.write(deleted, "_deleted_rows", run=run_key(run, deleted))
+    log = store.write(deleted, "_deleted_rows", run=run_key(spark, source, run))
     affected = [row.table for row in spark.read.parquet(log.path).select("table").distinct().collect()]
     publish_tables(spark, source, {name: after.table(name) for name in affected}, run=run)
     return spark.read.parquet(log.path)
@@ -399,7 +416,7 @@ def add_column(spark: SparkSession, source: str) -> DataFrame:
     """Widen manufacturers with a nullable m_website column; stored rows read it as NULL."""
     t = _tables(spark, source)
     store = snapshot_store(spark, source)
-    base = store.write(t.manufacturers, "manufacturers", run=run_key("add_column:m_website:base", t.manufacturers))
+    base = store.write(t.manufacturers, "manufacturers", run=run_key(spark, source, "add_column:m_website:base"))
     store.record_schema("manufacturers", maintenance.widen_schema(t.manufacturers.schema, "m_website", StringType()))
     return store.read_merged("manufacturers", versions=[base.version])
 
@@ -425,12 +442,12 @@ def publish_judged(spark: SparkSession, source: str, judged: dict[str, DataFrame
     store = snapshot_store(spark, source)
     out = {}
     for table, frame in judged.items():
-        snap = store.write(frame, f"{table}_judged", run=run_key(run, frame))
+        snap = store.write(frame, f"{table}_judged", run=run_key(spark, source, run))
         written = spark.read.parquet(snap.path)
         columns = [c for c in written.columns if c not in ("status", "rule")]
         accepted, quarantine = ingest.split(written, columns)
-        store.write(accepted, table, run=run_key(run, accepted))
-        store.write(quarantine, f"{table}_quarantine", run=run_key(run, quarantine))
+        store.write(accepted, table, run=run_key(spark, source, run))
+        store.write(quarantine, f"{table}_quarantine", run=run_key(spark, source, run))
         out[table] = written
     return out
 

@@ -9,15 +9,14 @@ task, cheaper than any sketch, and `orderBy(...).limit(20)` runs as a
 distributed top-k.
 
 The forecast is a robust level: the median of each product's daily units
-over the last weeks of training data, zero days included. Its absolute
-error on the store's data is about half that of repeating the last week.
+over all history, zero days included, where recent days weigh more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import as_date
@@ -86,22 +85,35 @@ def forecast_daily_units(
     train_end: dt.date = dt.date(2017, 11, 30),
     horizon_end: dt.date = dt.date(2017, 12, 31),
     active_days: int = 30,
-    history_days: int = 56,
+    half_life: int = 28,
 ) -> DataFrame:
     """Forecast units per product and day after train_end up to horizon_end.
 
     Products are those with a line in the last `active_days` days of
-    training. The forecast of every horizon day is the median of the
-    product's daily units over the last `history_days` training days, days
-    without sales counting as 0. Only dates up to train_end are used.
+    training. The forecast of every horizon day is the weighted median of the
+    product's daily units over all days up to train_end. A day counts half as
+    much as one `half_life` days later. Days without sales count as 0, and so do
+    those before the records begin.
     """
     end = as_date(train_end)
-    history_start = end - dt.timedelta(days=history_days - 1)
     active_start = end - dt.timedelta(days=active_days - 1)
-    units = daily_units(t).filter((F.col("sale_date") >= F.lit(history_start)) & (F.col("sale_date") <= F.lit(end)))
-    active = units.filter(F.col("sale_date") >= F.lit(active_start)).select("g_id").distinct()
-    grid = active.select("g_id", F.explode(F.sequence(F.lit(history_start), F.lit(end))).alias("sale_date"))
-    dense = grid.join(units, ["g_id", "sale_date"], "left").select("g_id", F.coalesce(F.col("units"), F.lit(0)).alias("units"))
-    level = dense.groupBy("g_id").agg(F.median("units").cast("double").alias("forecast"))
+    decay = 0.5 ** (1 / half_life)
+    half = 0.5 / (1 - decay)  # of the weights of all days
+    before = t.receipts.filter(F.col("t_date_time") < F.lit(end + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    weight = F.pow(F.lit(decay), F.datediff(F.lit(end), "sale_date"))
+    # One row per product and number of units: few, however long the history is.
+    by_units = (
+        daily_units(t.replace(receipts=before))
+        .groupBy("g_id", "units")
+        .agg(F.sum(weight).alias("weight"), F.max("sale_date").alias("last_sale"))
+    )
+    or_more = Window.partitionBy("g_id").orderBy(F.desc("units")).rowsBetween(Window.unboundedPreceding, 0)
+    level = (
+        by_units.withColumn("weight", F.sum("weight").over(or_more))
+        .groupBy("g_id")
+        .agg(F.max(F.when(F.col("weight") >= half, F.col("units"))).cast("double").alias("forecast"), F.max("last_sale").alias("last_sale"))
+        .filter(F.col("last_sale") >= F.lit(active_start))
+    )
     horizon = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(as_date(horizon_end)))
-    return level.select("g_id", F.explode(horizon).alias("sale_date"), F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast"))
+    forecast = F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).alias("forecast")
+    return level.select("g_id", F.explode(horizon).alias("sale_date"), forecast)

@@ -300,11 +300,11 @@ def sold_share_by_country(t: StoreTables, denominator: str = "global") -> DataFr
         .agg(F.sum("sold").alias("sold"), F.sum("received").alias("own"))
     )
     if denominator == "country":
-        return per.select("country", ratio(F.col("sold").cast("decimal(30,0)") * 100, F.col("own").cast("decimal(30,0)")).alias("percent"))
+        return per.select("country", ratio(F.col("sold").cast("decimal(20,0)") * 100, F.col("own").cast("decimal(20,0)")).alias("percent"))
     total = t.supplies.agg(F.sum("s_units_amount").alias("total"))
     return per.crossJoin(F.broadcast(total)).select(
         "country",
-        ratio(F.col("sold").cast("decimal(30,0)") * 100, F.col("total").cast("decimal(30,0)")).alias("percent"),
+        ratio(F.col("sold").cast("decimal(20,0)") * 100, F.col("total").cast("decimal(20,0)")).alias("percent"),
     )
 
 

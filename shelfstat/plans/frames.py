@@ -9,24 +9,25 @@ all sale lines, is combined inside each input task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstat.functions.columns import ratio, zero_if_null
+from shelfstat.sources.snapshots import shared_folder
 from shelfstat.sources.tables import StoreTables
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep `df` once computed, for a plan that reads it several times.
+    """`df` computed once and read back, for a plan that reads it several times.
 
-    The rows are persisted to memory and disk by the first stage that
-    computes them and read back by the others; blocks lost with an executor
-    are recomputed from lineage. The analysed plan is unchanged, so the
-    plan's semantic hash (the run key of published snapshots) stays stable
-    from run to run.
+    Each call writes a new folder in the cluster's shared checkpoint storage,
+    so the rows survive lost executors and are never those of older files.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = shared_folder(df.sparkSession, f"shelfstat-intermediate/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def distinct_lines(selling: DataFrame) -> DataFrame:

@@ -96,9 +96,13 @@ class SnapshotStore:
             raise
 
     def committed(self, table: str) -> list[Snapshot]:
-        """Committed snapshots in version order (one manifest row each; the manifest is small)."""
-        rows = self.manifest(table).dropDuplicates(["version"]).orderBy("version").collect()
-        return [Snapshot(table, r.version, r.path, r.base, r.run) for r in rows]
+        """All committed snapshots, numbered in the order of their commits (one manifest row each; the manifest is small).
+
+        Writers that commit at the same time take the same next number. Both
+        snapshots stay, and the later one and those after it move up by one.
+        """
+        rows = self.manifest(table).orderBy("version", "committed_at", "path").collect()
+        return [Snapshot(table, n, r.path, r.base, r.run) for n, r in enumerate(rows, 1)]
 
     def latest(self, table: str) -> Snapshot | None:
         snaps = self.committed(table)
@@ -113,7 +117,7 @@ class SnapshotStore:
         return self.spark.read.parquet(snaps[-1].path)
 
     def _commit(self, snap: Snapshot) -> None:
-        row = [(snap.version, snap.base, snap.run, snap.path, dt.datetime.now().replace(microsecond=0))]
+        row = [(snap.version, snap.base, snap.run, snap.path, dt.datetime.now())]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self._manifest_path(snap.table))
 
     def write(self, df: DataFrame, table: str, run: str | None = None, base: int | None = None) -> Snapshot:

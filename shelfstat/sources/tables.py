@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfstat.sources.files import files_version
 from shelfstat.sources.schema import TABLE_NAMES, TABLE_SCHEMAS
 
 
@@ -96,21 +97,22 @@ def conform(raw: DataFrame, name: str) -> tuple[DataFrame, list]:
     return raw.select(*typed), bad
 
 
-# Parquet files already found to carry every declared column with its declared type.
-# They are read with the declared schema directly, which skips schema inference.
+# Versions of Parquet files already found to carry every declared column with its declared type.
+# They are read with the declared schema directly, which skips reading their own.
 _VERIFIED: set[str] = set()
 
 
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
     path = table_path(source, name, fmt)
     declared = TABLE_SCHEMAS[name]
-    if fmt == "parquet" and path in _VERIFIED:
+    version = files_version(spark, path) if fmt == "parquet" else ""
+    if version in _VERIFIED:
         return spark.read.schema(declared).parquet(path)
     raw = _read_raw(spark, path, name, fmt)
     typed, _ = conform(raw, name)
     present = {f.name: f.dataType for f in raw.schema.fields}
     if fmt == "parquet" and all(present.get(f.name) == f.dataType for f in declared.fields):
-        _VERIFIED.add(path)
+        _VERIFIED.add(version)
     return typed
 
 
