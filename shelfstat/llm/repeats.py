@@ -37,7 +37,7 @@ CHUNK_BYTES = 4 << 20
 #: Text bytes for each bucket of anchors and of runs.
 BUCKET_BYTES = 32 << 20
 #: Bytes hashed at once, and runs in one suffix order: few enough for a processor's cache.
-BLOCK, MOST_RUNS = 1 << 16, 4000
+BLOCK, MOST_RUNS = 1 << 16, 2000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -205,18 +205,22 @@ def _repeated_starts(table: pa.Table) -> pa.Table:
             numbers.append(k)
         sent.append((row["chunk"], place, size, owner, numbers))
     strings, first = list(number), np.array(owners, np.int64)
-    least: list[np.ndarray] = [first[:0]] * len(strings)
+    least: list[tuple[np.ndarray, int]] = [(first, 0)] * len(strings)
+    lowest, highest = np.empty((2, len(strings)), np.int64)
     for batch in _batches(strings):
-        for k, found in zip(batch.tolist(), first_owners([strings[k] for k in batch], first[batch], LENGTH)):
-            least[k] = found
-    ranges = [(int(found.min()), int(found.max())) for found in least]
+        found, begin = first_owners([strings[k] for k in batch.tolist()], first[batch], LENGTH)
+        lowest[batch], highest[batch] = np.minimum.reduceat(found, begin), np.maximum.reduceat(found, begin)
+        for k, at in zip(batch.tolist(), begin.tolist()):
+            least[k] = found, at
+    lowest, highest = lowest.tolist(), highest.tolist()
     for chunk, place, size, owner, numbers in sent:
         pairs: list[tuple[int, int]] = []
         for start, n, by, k in zip(place, size, owner, numbers):
-            if by > ranges[k][1]:
+            if by > highest[k]:
                 pairs.append((start, start + n))
-            elif by > ranges[k][0]:
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], least[k] < by, [False]]))) + start
+            elif by > lowest[k]:
+                found, at = least[k]
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], found[at : at + n] < by, [False]]))) + start
                 pairs.extend(zip(edges[::2].tolist(), edges[1::2].tolist()))
         out.append((chunk, np.array(pairs, np.uint32).tobytes()))
     return pa.table({"chunk": pa.array([c for c, _ in out], pa.int64()), "starts": pa.array([s for _, s in out], pa.binary())})

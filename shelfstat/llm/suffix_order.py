@@ -51,8 +51,7 @@ class SuffixOrder:
         at = np.searchsorted(self.transform, keys) + np.arange(len(keys))
         old = np.ones(len(self.transform) + len(keys), bool)
         old[at] = False
-        old = np.flatnonzero(old)
-        transform = np.empty(len(old) + len(keys), self.kind)
+        transform = np.empty(len(old), self.kind)
         transform[old], transform[at] = self.transform, keys
 
         # Neighbours with the same first symbol share it and what the suffixes behind it share.
@@ -60,16 +59,18 @@ class SuffixOrder:
         place, symbol = keys & self.places, keys >> self.kind(self.shift)
         has_before = (at > 0) & (before >> self.kind(self.shift) == symbol)
         has_after = (at + 1 < len(transform)) & (after >> self.kind(self.shift) == symbol)
-        with_before = self._shared((before & self.places) + 1, place + 1, has_before)
-        with_after = self._shared(place + 1, (after & self.places) + 1, has_after)
+        start = np.concatenate([(before & self.places) + 1, place + 1])
+        end = np.concatenate([place + 1, (after & self.places) + 1])
+        with_before, with_after = np.split(self._shared(start, end, np.concatenate([has_before, has_after])), 2)
 
-        common = np.zeros(self.strings + len(transform) + 1, np.uint8)
-        common[self.strings + old] = self.common[self.strings : -1]
+        kept = np.concatenate([np.ones(self.strings, bool), old, [True]])
+        common = np.empty(len(kept), np.uint8)
+        common[kept] = self.common
         common[self.strings + at + 1] = with_after
         common[self.strings + at] = with_before
-        # where each suffix, by its old place, is now
-        moved = np.concatenate([np.arange(self.strings), self.strings + old]).astype(self.kind)
-        self.transform = transform & ~self.places | moved[transform & self.places]
+        moved = np.flatnonzero(kept).astype(self.kind)  # where each suffix, by its old place, is now
+        behind = np.take(moved, transform & self.places, mode="clip")  # no place is out of range, and clipping is the fastest
+        self.transform = transform & ~self.places | behind
         self.common = common
         self.first = moved[self.first]
         self.first[growing] = self.strings + at
@@ -89,19 +90,23 @@ def sort_suffixes(strings: list[bytes]) -> SuffixOrder:
     return found
 
 
-def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each place of each string where `length` bytes follow: the smallest owner of a string that has them too."""
+def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place where `length` bytes follow: the smallest owner of a string that has these bytes too.
+
+    Returns the owners for all places of the first string, of the second and
+    so on, and where each string's begin.
+    """
     order = sort_suffixes(strings)
     counts = np.fromiter((max(0, len(s) - length + 1) for s in strings), np.int64, len(strings))
-    found = np.full((int(counts.max(initial=0)), len(strings)), -1, np.int64)
+    begin = np.cumsum(counts) - counts
+    place = np.empty(int(counts.sum()), np.int64)
     at, live = order.first.astype(np.int64), np.flatnonzero(counts)
-    for step in range(len(found)):
-        found[step, live] = at[live]
+    for step in range(int(counts.max(initial=0))):
+        place[begin[live] + step] = at[live]
         live = live[counts[live] > step + 1]
         at[live] = order.transform[at[live] - order.strings] & order.places
     # suffixes that share `length` bytes are neighbours
-    same = np.cumsum(order.common[:-1] < length)
-    least = np.full(int(same[-1]) + 1 if len(same) else 1, np.iinfo(np.int64).max)
-    steps, rows = np.nonzero(found >= 0)
-    np.minimum.at(least, same[found[steps, rows]], owners[rows])
-    return [least[same[found[:n, r]]] for r, n in enumerate(counts)]
+    group = np.cumsum(order.common[:-1] < length)[place]
+    least = np.full(len(order.common) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, np.repeat(owners, counts))
+    return least[group], begin

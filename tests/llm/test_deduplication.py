@@ -94,7 +94,8 @@ def test_suffix_order_and_common_prefixes():
         shared = [next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))) for a, b in zip(suffixes, suffixes[1:])]
         assert list(sort_suffixes(strings).common[:-1]) == [0, *shared]
         owners = np.array([dice.randint(0, 5) for _ in strings])
-        for string, found in zip(strings, first_owners(strings, owners, 3)):
+        found, begin = first_owners(strings, owners, 3)
+        for string, found in zip(strings, np.split(found, begin[1:])):
             assert list(found) == [min(o for o, s in zip(owners, strings) if string[i : i + 3] in s) for i in range(len(string) - 2)]
 
 
