@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
+def is_value(c: Column | str, value) -> Column:
+    """Whether `c` has this value; true for all rows if the value is None."""
+    return F.lit(True) if value is None else col_or(c) == F.lit(value)
+
+
 def col_or(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstat.functions.columns import amount, as_date, day_start, ratio, zero_if_null
+from shelfstat.functions.columns import amount, as_date, day_start, is_value, ratio, zero_if_null
 from shelfstat.functions.duckdb_sql import LEDGER, LINES, rounded_div
 from shelfstat.plans.frames import ledger, line_times, lines_by_receipt
 from shelfstat.sources.schema import DEFAULT_AS_OF
@@ -35,9 +35,9 @@ SELECT g_id, received, sold, stock, sell_through, has_supply, has_sale FROM {LED
 """
 
 
-def stock_on_hand(t: StoreTables) -> DataFrame:
-    """Current stock of every product (0 without movements, negatives kept)."""
-    return ledger(t).select("g_id", "stock")
+def stock_on_hand(t: StoreTables, product_id: int | None = None) -> DataFrame:
+    """Current stock of every product, or of one (0 without movements, negatives kept)."""
+    return ledger(t).filter(is_value("g_id", product_id)).select("g_id", "stock")
 
 
 STOCK_ON_HAND_SQL = f"SELECT g_id, stock FROM {LEDGER}"
@@ -86,11 +86,14 @@ SELECT d_id, d_name, g_id, g_name, sell_through FROM (
 """
 
 
-def reorder_list(t: StoreTables, threshold: int = 5) -> DataFrame:
-    """Supplied and sold products whose stock is at or below the threshold."""
+def reorder_list(t: StoreTables, threshold: int = 5, include_unsold: bool = False) -> DataFrame:
+    """Supplied and sold products whose stock is at or below the threshold.
+
+    include_unsold=True also lists supplied products that never sold.
+    """
     return (
         ledger(t)
-        .filter(F.col("has_supply") & F.col("has_sale") & (F.col("stock") <= threshold))
+        .filter(F.col("has_supply") & (F.col("has_sale") | F.lit(include_unsold)) & (F.col("stock") <= threshold))
         .select("g_id", "g_name", "g_barcode", "stock")
     )
 
@@ -164,14 +167,14 @@ WHERE has_supply AND sell_through IS NOT NULL ORDER BY sell_through, g_id LIMIT
 """
 
 
-def department_stock_value(t: StoreTables) -> DataFrame:
-    """Retail value of each department's stock (NULL for a department without products)."""
+def department_stock_value(t: StoreTables, department: str | None = None) -> DataFrame:
+    """Retail value of each department's stock, or of one by name (NULL for a department without products)."""
     per = (
         ledger(t)
         .groupBy("g_d_id")
         .agg(F.sum(amount("stock", "g_retail_price")).cast("decimal(38,2)").alias("value"))
     )
-    d = t.departments
+    d = t.departments.filter(is_value("d_name", department))
     return d.join(per, d.d_id == per.g_d_id, "left").select("d_id", "d_name", "value")
 
 
@@ -181,10 +184,10 @@ LEFT JOIN (SELECT g_d_id, sum(stock * g_retail_price) AS value FROM {LEDGER} GRO
 """
 
 
-def stock_by_shelving(t: StoreTables) -> DataFrame:
-    """Total stock of the products kept on each shelving type present in departments."""
+def stock_by_shelving(t: StoreTables, shelving: str | None = None) -> DataFrame:
+    """Total stock of the products kept on each shelving type present in departments, or on one type."""
     per = ledger(t).groupBy("g_d_id").agg(F.sum("stock").alias("stock"))
-    d = t.departments
+    d = t.departments.filter(is_value("d_shelving_type", shelving))
     return (
         d.join(per, d.d_id == per.g_d_id, "left")
         .groupBy("d_shelving_type")
