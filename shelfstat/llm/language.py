@@ -8,11 +8,13 @@ probability beside the others.
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +24,32 @@ UNDETERMINED = "und"
 LONGEST = 5
 WORD = re.compile(r"[^\W\d_]+")
 #: Words that a task keeps the scores of until it starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 300_000
 
 
-class LanguageModel:
-    """Log frequencies of words and n-grams: one number per language each."""
+@dataclasses.dataclass(frozen=True)
+class Frequencies:
+    """Log frequencies of words or n-grams: a row for each, with one number for each language."""
+
+    rows: dict[str, int]
+    values: np.ndarray
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
-        self.languages, self.words, self.grams = languages, words, grams
+
+@dataclasses.dataclass(frozen=True)
+class LanguageModel:
+    languages: list[str]
+    words: Frequencies
+    grams: Frequencies
 
     def word_score(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is not None:
-            return found
-        padded = f"_{word}_"
+        row = self.words.rows.get(word)
+        if row is not None:
+            return self.words.values[row]
+        padded, rows = f"_{word}_", self.grams.rows
         for n in range(LONGEST, 0, -1):
-            known = [self.grams[g] for g in (padded[i : i + n] for i in range(len(padded) - n + 1)) if g in self.grams]
+            known = [rows[g] for g in (padded[i : i + n] for i in range(len(padded) - n + 1)) if g in rows]
             if known:
-                return sum(known) / len(known)
+                return self.grams.values[known].mean(0)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -68,7 +78,7 @@ class Predictor(dict):
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def learn(labelled: DataFrame, limit: int = 20_000, max_entries: int = 50_000) -> LanguageModel:
+def learn(labelled: DataFrame, limit: int = 20_000, max_entries: int = 30_000) -> LanguageModel:
     """Learn from rows of doc_id, text and lang.
 
     Rows without text or lang are left out. Of more than `limit` documents
@@ -82,21 +92,19 @@ def learn(labelled: DataFrame, limit: int = 20_000, max_entries: int = 50_000) -
     every = f"explode(flatten(transform(sequence(1, {LONGEST}), k -> transform(sequence(1, greatest(1, length(p) - k + 1)), i -> substring(p, i, k)))))"
     grams = padded.select("lang", "n", F.expr(every).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
 
-    def largest(counts: DataFrame) -> list[tuple[str, str, int]]:
+    def largest(counts: DataFrame) -> pa.Table:
         order = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
-        return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_entries).select("lang", "term", "n").collect()
+        return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_entries).select("lang", "term", "n").toArrow()
 
-    counted = largest(words), largest(grams)
-    languages = sorted({lang for lang, *_ in counted[0]})
+    languages = sorted(row.lang for row in words.select("lang").distinct().collect())
 
-    def log_frequencies(rows: list[tuple[str, str, int]]) -> dict[str, np.ndarray]:
-        table: dict[str, np.ndarray] = {}
-        for lang, term, n in rows:
-            table.setdefault(term, np.full(len(languages), 0.5, np.float32))[languages.index(lang)] += n
-        totals = sum(table.values()) if table else 1
-        return {term: np.log(n / totals).astype(np.float32) for term, n in table.items()}
+    def log_frequencies(counts: pa.Table) -> Frequencies:
+        terms = counts["term"].combine_chunks().dictionary_encode()
+        values = np.full((len(terms.dictionary), len(languages)), 0.5, np.float32)
+        values[terms.indices.to_numpy(), [languages.index(lang) for lang in counts["lang"].to_pylist()]] += counts["n"].to_numpy()
+        return Frequencies({term: row for row, term in enumerate(terms.dictionary.to_pylist())}, np.log(values / values.sum(0)))
 
-    return LanguageModel(languages, log_frequencies(counted[0]), log_frequencies(counted[1]))
+    return LanguageModel(languages, log_frequencies(largest(words)), log_frequencies(largest(grams)))
 
 
 def predict_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
