@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfstat.operators import audits, estimates, ingest, inventory, maintenance, procurement, sales, workforce
+from shelfstat.operators import audits, estimates, ingest, insights, inventory, maintenance, procurement, sales, workforce
 from shelfstat.sources.files import files_version
 from shelfstat.sources.schema import TABLE_NAMES
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
@@ -488,6 +488,26 @@ def ingest_discount_cards(spark: SparkSession, source: str) -> DataFrame:
     return judged["discount_cards"].select("dc_id", "status", "rule")
 
 
+def trace_sales_to_lots(spark: SparkSession, source: str) -> DataFrame:
+    """The delivered lots that every sale line's units came from, first in, first out."""
+    return insights.trace_sales_to_lots(_tables(spark, source))
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of products often in one basket, with how much more often than chance."""
+    return insights.products_bought_together(_tables(spark, source))
+
+
+def card_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Of the cards first used in each month, those used again one, two and more months later."""
+    return insights.card_retention(_tables(spark, source))
+
+
+def predict_card_return(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each loyalty card is to be used in the coming month."""
+    return insights.predict_card_return(_tables(spark, source))
+
+
 def approx_distinct_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct loyalty cards used per month."""
     return estimates.approx_distinct_cards_by_month(_tables(spark, source))

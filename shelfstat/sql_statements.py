@@ -8,13 +8,16 @@ plans.
 
 from __future__ import annotations
 
-from shelfstat.operators import audits
+from shelfstat.operators import audits, insights
 from shelfstat.operators import inventory as inv
 from shelfstat.operators import procurement as proc
 from shelfstat.operators import sales
 from shelfstat.operators import workforce as staff
 
 STATEMENTS = {
+    "trace_sales_to_lots": (insights.trace_sales_to_lots, insights.TRACE_SALES_TO_LOTS_SQL),
+    "products_bought_together": (insights.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "card_retention": (insights.card_retention, insights.CARD_RETENTION_SQL),
     "product_ledger": (inv.product_ledger, inv.PRODUCT_LEDGER_SQL),
     "stock_on_hand": (inv.stock_on_hand, inv.STOCK_ON_HAND_SQL),
     "product_sell_through": (inv.product_sell_through, inv.PRODUCT_SELL_THROUGH_SQL),

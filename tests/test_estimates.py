@@ -8,7 +8,7 @@ import math
 
 import pytest
 
-from shelfstat.operators import estimates
+from shelfstat.operators import estimates, insights
 
 from .conftest import data_dir
 from .oracle import duck
@@ -87,3 +87,18 @@ def test_forecast_beats_naive(sf001):
     err = sum(abs(units.get(k, 0.0) - v) for k, v in fc.items())
     base = sum(abs(units.get((g, d), 0.0) - naive(g, d)) for g in active for d in horizon)
     assert err <= base
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_card_return_beats_one_constant(request, folder):
+    days = duck(data_dir(folder_name(folder))).execute(
+        "SELECT t_dc_id, list(CAST(t_date_time AS DATE)) FROM receipts WHERE t_dc_id IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    november, december = dt.date(2017, 11, 1), dt.date(2017, 12, 1)
+    known = {card: any(december <= day <= dt.date(2017, 12, 31) for day in used) for card, used in days if min(used) < december}
+    old = [any(november <= day < december for day in used) for _, used in days if min(used) < november]
+    constant = sum(old) / len(old)
+    found = {r.dc_id: r.probability for r in insights.predict_card_return(request.getfixturevalue(folder)).collect()}
+    assert set(found) == set(known) and all(0 <= p <= 1 for p in found.values())
+    error = sum((p - known[card]) ** 2 for card, p in found.items())
+    assert error <= 0.95 * sum((constant - came) ** 2 for came in known.values())
