@@ -91,205 +91,93 @@ def change_table(spark: SparkSession, source: str, table: str, change: Callable[
     return spark.read.parquet(snap.path)
 
 
-def product_ledger(spark: SparkSession, source: str) -> DataFrame:
-    """Per product: received, sold, stock, sell-through and movement flags."""
-    return inventory.product_ledger(_tables(spark, source))
+def job(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """An entry point that applies `operator`, and the parameters given, to the tables of a source folder."""
+
+    def run(spark: SparkSession, source: str, **parameters) -> DataFrame:
+        return operator(_tables(spark, source), **parameters)
+
+    run.__name__, run.__doc__ = operator.__name__, operator.__doc__
+    return run
+
+
+product_ledger = job(inventory.product_ledger)
+stock_on_hand = job(inventory.stock_on_hand)
+product_sell_through = job(inventory.product_sell_through)
+top_product_by_department = job(inventory.top_product_by_department)
+reorder_list = job(inventory.reorder_list)
+manufacturer_best_worst = job(inventory.manufacturer_best_worst)
+stock_by_manufacturer = job(inventory.stock_by_manufacturer)
+slowest_product = job(inventory.slowest_product)
+department_stock_value = job(inventory.department_stock_value)
+stock_by_shelving = job(inventory.stock_by_shelving)
+flow_by_unit = job(inventory.flow_by_unit)
+department_stock = job(inventory.department_stock)
+department_category_stock = job(inventory.department_category_stock)
+price_band_by_department = job(inventory.price_band_by_department)
+product_catalog = job(inventory.product_catalog)
+sold_share_by_country = job(inventory.sold_share_by_country)
+department_inventory_health = job(inventory.department_inventory_health)
+manufacturer_scorecard = job(inventory.manufacturer_scorecard)
+monthly_stock_by_department = job(inventory.monthly_stock_by_department)
+stock_cover_days = job(inventory.stock_cover_days)
+
+daily_product_sales = job(sales.daily_product_sales)
+department_daily_sales = job(sales.department_daily_sales)
+receipt_pricing = job(sales.receipt_pricing)
+discount_cost = job(sales.discount_cost)
+top_receipt_lines = job(sales.top_receipt_lines)
+latest_sales = job(sales.latest_sales)
+customer_ranking = job(sales.customer_ranking)
+peak_sales_products = job(sales.peak_sales_products)
+card_top_products = job(sales.card_top_products)
+weekend_sales_share = job(sales.weekend_sales_share)
+days_since_last_sale = job(sales.days_since_last_sale)
+daily_department_sales = job(sales.daily_department_sales)
+
+manufacturers_by_supply = job(procurement.manufacturers_by_supply)
+largest_delivery = job(procurement.largest_delivery)
+average_delivery_size = job(procurement.average_delivery_size)
+department_delivery_ranking = job(procurement.department_delivery_ranking)
+most_perishable_by_delivery = job(procurement.most_perishable_by_delivery)
+delivery_value_log = job(procurement.delivery_value_log)
+category_deliveries = job(procurement.category_deliveries)
+delivery_weekdays = job(procurement.delivery_weekdays)
+discounted_share_of_last_lot = job(procurement.discounted_share_of_last_lot)
+expired_stock = job(procurement.expired_stock)
+sales_since_last_delivery = job(procurement.sales_since_last_delivery)
+period_profit = job(procurement.period_profit)
+monthly_profit_by_department = job(procurement.monthly_profit_by_department)
+
+average_age_by_job = job(workforce.average_age_by_job)
+cashier_throughput = job(workforce.cashier_throughput)
+cashier_top_product = job(workforce.cashier_top_product)
+cashier_customer_by_visits = job(workforce.cashier_customer_by_visits)
+best_cashier = job(workforce.best_cashier)
+cashier_scorecard = job(workforce.cashier_scorecard)
+
+check_worker_dates = job(audits.check_worker_dates)
+check_delivery_receiver = job(audits.check_delivery_receiver)
+check_receipt_cashier = job(audits.check_receipt_cashier)
+check_lot_expiry = job(audits.check_lot_expiry)
+check_delivery_sequence = job(audits.check_delivery_sequence)
+check_duplicate_lots = job(audits.check_duplicate_lots)
+check_receipt_sequence = job(audits.check_receipt_sequence)
+check_domains = job(audits.check_domains)
+check_unique_keys = job(audits.check_unique_keys)
+check_foreign_keys = job(audits.check_foreign_keys)
+check_stock_available = job(audits.check_stock_available)
+
+trace_sales_to_lots = job(insights.trace_sales_to_lots)
+products_bought_together = job(insights.products_bought_together)
+card_retention = job(insights.card_retention)
+predict_card_return = job(insights.predict_card_return)
+
+approx_distinct_cards_by_month = job(estimates.approx_distinct_cards_by_month)
+approx_receipt_value_quantiles = job(estimates.approx_receipt_value_quantiles)
+approx_top_products = job(estimates.approx_top_products)
+forecast_daily_units = job(estimates.forecast_daily_units)
 
-def stock_on_hand(spark: SparkSession, source: str) -> DataFrame:
-    """Current stock of every product (0 without movements, negatives kept)."""
-    return inventory.stock_on_hand(_tables(spark, source))
-
-def product_sell_through(spark: SparkSession, source: str) -> DataFrame:
-    """Sold over received for every supplied product, with its manufacturer."""
-    return inventory.product_sell_through(_tables(spark, source))
-
-def top_product_by_department(spark: SparkSession, source: str) -> DataFrame:
-    """Per department, the supplied product with the highest sell-through (ties: lowest g_id)."""
-    return inventory.top_product_by_department(_tables(spark, source))
-
-def reorder_list(spark: SparkSession, source: str) -> DataFrame:
-    """Supplied and sold products whose stock is at or below the threshold."""
-    return inventory.reorder_list(_tables(spark, source))
-
-def manufacturer_best_worst(spark: SparkSession, source: str) -> DataFrame:
-    """Per manufacturer, its supplied products with the highest and lowest sell-through."""
-    return inventory.manufacturer_best_worst(_tables(spark, source))
-
-def stock_by_manufacturer(spark: SparkSession, source: str) -> DataFrame:
-    """Total stock of each manufacturer's supplied products."""
-    return inventory.stock_by_manufacturer(_tables(spark, source))
-
-def slowest_product(spark: SparkSession, source: str) -> DataFrame:
-    """The supplied product with the lowest sell-through (ties: lowest g_id)."""
-    return inventory.slowest_product(_tables(spark, source))
-
-def department_stock_value(spark: SparkSession, source: str) -> DataFrame:
-    """Retail value of each department's stock (NULL for a department without products)."""
-    return inventory.department_stock_value(_tables(spark, source))
-
-def stock_by_shelving(spark: SparkSession, source: str) -> DataFrame:
-    """Total stock of the products kept on each shelving type present in departments."""
-    return inventory.stock_by_shelving(_tables(spark, source))
-
-def flow_by_unit(spark: SparkSession, source: str) -> DataFrame:
-    """Units received and sold per unit of measurement, over supplied products."""
-    return inventory.flow_by_unit(_tables(spark, source))
-
-def department_stock(spark: SparkSession, source: str) -> DataFrame:
-    """Stock of each supplied product per department; `department` limits it to one d_name."""
-    return inventory.department_stock(_tables(spark, source))
-
-def department_category_stock(spark: SparkSession, source: str) -> DataFrame:
-    """Stock of supplied products per department and category."""
-    return inventory.department_category_stock(_tables(spark, source))
-
-def price_band_by_department(spark: SparkSession, source: str) -> DataFrame:
-    """Products per department priced within price +/- width, both ends inclusive."""
-    return inventory.price_band_by_department(_tables(spark, source))
-
-def product_catalog(spark: SparkSession, source: str) -> DataFrame:
-    """Products with their manufacturer's name, exactly as stored."""
-    return inventory.product_catalog(_tables(spark, source))
-
-def sold_share_by_country(spark: SparkSession, source: str) -> DataFrame:
-    """Units sold of each country's supplied products as a percent of all units received."""
-    return inventory.sold_share_by_country(_tables(spark, source))
-
-def department_inventory_health(spark: SparkSession, source: str) -> DataFrame:
-    """Per department: products, supplied, never sold, negative stock, due for reorder, stock."""
-    return inventory.department_inventory_health(_tables(spark, source))
-
-def manufacturer_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """Per manufacturer: products, deliveries, units received and sold, stock and gross sales."""
-    return inventory.manufacturer_scorecard(_tables(spark, source))
-
-def monthly_stock_by_department(spark: SparkSession, source: str) -> DataFrame:
-    """Closing stock of each department at the end of every month of the span."""
-    return inventory.monthly_stock_by_department(_tables(spark, source))
-
-def daily_product_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Gross sales of each product on each calendar day (or on one `day`)."""
-    return sales.daily_product_sales(_tables(spark, source))
-
-def department_daily_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Gross sales of each department on each calendar day, before discounts."""
-    return sales.department_daily_sales(_tables(spark, source))
-
-def receipt_pricing(spark: SparkSession, source: str) -> DataFrame:
-    """Each receipt's products priced before and after the card discount."""
-    return sales.receipt_pricing(_tables(spark, source))
-
-def discount_cost(spark: SparkSession, source: str) -> DataFrame:
-    """Income given away through card discounts over [begin, end] (one row)."""
-    return sales.discount_cost(_tables(spark, source))
-
-def top_receipt_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Contents of the receipt with the highest discounted (unrounded) total."""
-    return sales.top_receipt_lines(_tables(spark, source))
-
-def latest_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The n newest (sale time, product) groups, with the product's manufacturer."""
-    return sales.latest_sales(_tables(spark, source))
-
-def customer_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Loyalty clients (card holder names) by purchases and gross spend."""
-    return sales.customer_ranking(_tables(spark, source))
-
-def peak_sales_products(spark: SparkSession, source: str) -> DataFrame:
-    """Products sold at the busiest instant (grain='instant') or day (grain='day')."""
-    return sales.peak_sales_products(_tables(spark, source))
-
-def card_top_products(spark: SparkSession, source: str) -> DataFrame:
-    """For every card (or one `card_id`), the n products bought most on it."""
-    return sales.card_top_products(_tables(spark, source))
-
-def weekend_sales_share(spark: SparkSession, source: str) -> DataFrame:
-    """Percent of all units sold that were sold on Saturdays and on Sundays (one row)."""
-    return sales.weekend_sales_share(_tables(spark, source))
-
-def days_since_last_sale(spark: SparkSession, source: str) -> DataFrame:
-    """For every product, days since it last sold, or 'not sold yet'."""
-    return sales.days_since_last_sale(_tables(spark, source))
-
-def daily_department_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Daily trading summary per department: lines, units, gross, net and card discount."""
-    return sales.daily_department_sales(_tables(spark, source))
-
-def manufacturers_by_supply(spark: SparkSession, source: str) -> DataFrame:
-    """Manufacturers with the total units of their products delivered."""
-    return procurement.manufacturers_by_supply(_tables(spark, source))
-
-def largest_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """The delivery with the most units (ties: lowest i_id) and who received it."""
-    return procurement.largest_delivery(_tables(spark, source))
-
-def average_delivery_size(spark: SparkSession, source: str) -> DataFrame:
-    """Units of a manufacturer's products per delivery that carried them, rounded."""
-    return procurement.average_delivery_size(_tables(spark, source))
-
-def department_delivery_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Departments with the deliveries that brought their products and the units."""
-    return procurement.department_delivery_ranking(_tables(spark, source))
-
-def most_perishable_by_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """Each delivery's dated lot with the fewest days to expiry (ties: lowest s_id)."""
-    return procurement.most_perishable_by_delivery(_tables(spark, source))
-
-def delivery_value_log(spark: SparkSession, source: str) -> DataFrame:
-    """Retail value of goods received per receiving worker name and delivery time."""
-    return procurement.delivery_value_log(_tables(spark, source))
-
-def category_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """Units of each product category (or one `category`) carried by each delivery."""
-    return procurement.category_deliveries(_tables(spark, source))
-
-def delivery_weekdays(spark: SparkSession, source: str) -> DataFrame:
-    """Per receiving worker name, the weekdays whose delivery count equals the"""
-    return procurement.delivery_weekdays(_tables(spark, source))
-
-def discounted_share_of_last_lot(spark: SparkSession, source: str) -> DataFrame:
-    """Units sold on cards since the latest lot arrived, as a percent of that lot."""
-    return procurement.discounted_share_of_last_lot(_tables(spark, source))
-
-def expired_stock(spark: SparkSession, source: str) -> DataFrame:
-    """Products whose latest lot expired before as_of while part of it is unsold."""
-    return procurement.expired_stock(_tables(spark, source))
-
-def sales_since_last_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """Per supplied product: units sold since its latest delivery and that lot's size."""
-    return procurement.sales_since_last_delivery(_tables(spark, source))
-
-def period_profit(spark: SparkSession, source: str) -> DataFrame:
-    """Profit over [begin, end]: discounted revenue minus mean purchase cost (one row)."""
-    return procurement.period_profit(_tables(spark, source))
-
-def monthly_profit_by_department(spark: SparkSession, source: str) -> DataFrame:
-    """Profit per department and month, each month costed from its own cost window."""
-    return procurement.monthly_profit_by_department(_tables(spark, source))
-
-def average_age_by_job(spark: SparkSession, source: str) -> DataFrame:
-    """Mean calendar-year age of active workers per job, at 1 decimal."""
-    return workforce.average_age_by_job(_tables(spark, source))
-
-def cashier_throughput(spark: SparkSession, source: str) -> DataFrame:
-    """Receipts per distinct sale period (instant, minute, hour or day) and units per receipt."""
-    return workforce.cashier_throughput(_tables(spark, source))
-
-def cashier_top_product(spark: SparkSession, source: str) -> DataFrame:
-    """Per cashier name, the product name sold most by units, then by receipts."""
-    return workforce.cashier_top_product(_tables(spark, source))
-
-def cashier_customer_by_visits(spark: SparkSession, source: str) -> DataFrame:
-    """Per cashier name, the card holder with the fewest (or most) visits; ties to the lowest name."""
-    return workforce.cashier_customer_by_visits(_tables(spark, source))
-
-def best_cashier(spark: SparkSession, source: str) -> DataFrame:
-    """The active worker with the most receipts per working day (one row)."""
-    return workforce.best_cashier(_tables(spark, source))
-
-def cashier_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """One line per receipt-issuing worker id: receipts, empty and card receipts, lines, units, gross."""
-    return workforce.cashier_scorecard(_tables(spark, source))
 
 def retire_workers(spark: SparkSession, source: str) -> DataFrame:
     """The workers table with every active worker of retirement age fired on as_of. Published as a new workers snapshot."""
@@ -304,51 +192,6 @@ def loyalty_upgrade(spark: SparkSession, source: str, run: str | None = None) ->
     """The cards table with one more discount point for clients who spent above min_spend; see `change_table` for `run`."""
     return change_table(spark, source, "discount_cards", workforce.loyalty_upgrade, run, "loyalty_upgrade")
 
-def check_worker_dates(spark: SparkSession, source: str) -> DataFrame:
-    """Workers born after hire, fired before hire, or hired at 16 or younger."""
-    return audits.check_worker_dates(_tables(spark, source))
-
-def check_delivery_receiver(spark: SparkSession, source: str) -> DataFrame:
-    """Deliveries received by a worker who was not an employed purchasing manager that day."""
-    return audits.check_delivery_receiver(_tables(spark, source))
-
-def check_receipt_cashier(spark: SparkSession, source: str) -> DataFrame:
-    """Receipts issued by a worker who was not an employed cashier that day."""
-    return audits.check_receipt_cashier(_tables(spark, source))
-
-def check_lot_expiry(spark: SparkSession, source: str) -> DataFrame:
-    """Lots whose delivery arrived after 00:00 of their expiry date."""
-    return audits.check_lot_expiry(_tables(spark, source))
-
-def check_delivery_sequence(spark: SparkSession, source: str) -> DataFrame:
-    """Deliveries recorded earlier than the delivery with the id just before them."""
-    return audits.check_delivery_sequence(_tables(spark, source))
-
-def check_duplicate_lots(spark: SparkSession, source: str) -> DataFrame:
-    """Lots repeating a product already listed in the same delivery; the lowest s_id is kept."""
-    return audits.check_duplicate_lots(_tables(spark, source))
-
-def check_receipt_sequence(spark: SparkSession, source: str) -> DataFrame:
-    """Receipts earlier than their predecessor id, and repeats of one cashier at one instant."""
-    return audits.check_receipt_sequence(_tables(spark, source))
-
-def check_domains(spark: SparkSession, source: str) -> DataFrame:
-    """Missing required values, over-long text, unknown labels and out-of-range values in all nine tables."""
-    return audits.check_domains(_tables(spark, source))
-
-def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Values of the nine primary keys and three unique columns held by more than one row."""
-    return audits.check_unique_keys(_tables(spark, source))
-
-def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Non-null references that point to no existing parent row."""
-    return audits.check_foreign_keys(_tables(spark, source))
-
-def check_stock_available(spark: SparkSession, source: str) -> DataFrame:
-    """Sale lines that, replayed in id order per product, would take stock below zero."""
-    return audits.check_stock_available(_tables(spark, source))
-
-
 def publish_tables(spark: SparkSession, source: str, frames: dict[str, DataFrame], run: str) -> dict[str, str]:
     """Write each frame as a new snapshot of its table; returns table -> snapshot path."""
     store = snapshot_store(spark, source)
@@ -488,46 +331,6 @@ def ingest_discount_cards(spark: SparkSession, source: str) -> DataFrame:
     return judged["discount_cards"].select("dc_id", "status", "rule")
 
 
-def trace_sales_to_lots(spark: SparkSession, source: str) -> DataFrame:
-    """The delivered lots that every sale line's units came from, first in, first out."""
-    return insights.trace_sales_to_lots(_tables(spark, source))
-
-
-def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs of products often in one basket, with how much more often than chance."""
-    return insights.products_bought_together(_tables(spark, source))
-
-
-def card_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Of the cards first used in each month, those used again one, two and more months later."""
-    return insights.card_retention(_tables(spark, source))
-
-
-def predict_card_return(spark: SparkSession, source: str) -> DataFrame:
-    """How likely each loyalty card is to be used in the coming month."""
-    return insights.predict_card_return(_tables(spark, source))
-
-
-def approx_distinct_cards_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct loyalty cards used per month."""
-    return estimates.approx_distinct_cards_by_month(_tables(spark, source))
-
-
-def approx_receipt_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of receipt value per month."""
-    return estimates.approx_receipt_value_quantiles(_tables(spark, source))
-
-
-def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
-    """The twenty products with the most sale lines."""
-    return estimates.approx_top_products(_tables(spark, source))
-
-
-def forecast_daily_units(spark: SparkSession, source: str) -> DataFrame:
-    """December forecast of daily units for every product sold in November."""
-    return estimates.forecast_daily_units(_tables(spark, source))
-
-
 def load_tables(spark: SparkSession, source: str) -> DataFrame:
     """Read the nine tables with their declared schemas, register them as views, report what was read.
 
@@ -551,6 +354,3 @@ UNION ALL SELECT 'selling', count(*), 4, 0 FROM selling
 """
 
 
-def stock_cover_days(spark: SparkSession, source: str) -> DataFrame:
-    """Days of stock left per supplied product at its sales rate over the last four weeks."""
-    return inventory.stock_cover_days(_tables(spark, source))

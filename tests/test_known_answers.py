@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfstat import jobs, refresh
-from shelfstat.operators import estimates, inventory, sales
+from shelfstat.operators import estimates, inventory, procurement, sales, workforce
 from shelfstat.sources.schema import TABLE_NAMES, TABLE_SCHEMAS
 from shelfstat.sources.snapshots import SnapshotStore
 from shelfstat.sources.tables import StoreTables
@@ -121,3 +121,37 @@ def test_refreshed_tables_fit_together_after_a_stop(spark, source):
     assert lines.count() > 0
     assert lines.join(receipts, lines.sel_t_id == receipts.t_id, "left_anti").count() == 0
     assert lines.join(goods, lines.sel_g_id == goods.g_id, "left_anti").count() == 0
+
+
+def test_reports_for_one_product_department_or_worker(spark, odd):
+    product = odd.goods.filter("g_id > 1").first().g_id
+    everything = {r.g_id: r.stock for r in inventory.stock_on_hand(odd).collect()}
+    assert [tuple(r) for r in inventory.stock_on_hand(odd, product_id=product).collect()] == [(product, everything[product])]
+    assert [r.g_id for r in sales.days_since_last_sale(odd, product_id=product).collect()] == [product]
+    for report, column, parameter in (
+        (inventory.department_stock_value, "d_name", "department"),
+        (inventory.stock_by_shelving, "d_shelving_type", "shelving"),
+        (workforce.cashier_top_product, "w_name", "cashier"),
+        (workforce.cashier_customer_by_visits, "w_name", "cashier"),
+        (procurement.delivery_weekdays, "w_name", "worker"),
+    ):
+        rows = [tuple(r) for r in report(odd).collect()]
+        names = [r[column] for r in report(odd).select(column).collect()]
+        one = min(names)
+        assert sorted(map(repr, map(tuple, report(odd, **{parameter: one}).collect()))) == sorted(repr(r) for r in rows if one in r)
+
+
+def test_busiest_weekdays_and_unsold_products(store):
+    monday = dt.datetime(2017, 1, 2, 9)
+    days = [0, 1, 1, 3, 3]
+    t = store(
+        workers=[{"w_id": 1, "w_name": "Olha"}],
+        invoice=[{"i_id": n, "i_w_id": 1, "i_date_time": monday + dt.timedelta(days=day)} for n, day in enumerate(days)],
+        goods=[{"g_id": 1}, {"g_id": 2}, {"g_id": 3}],
+        supplies=[{"s_id": n, "s_g_id": n, "s_units_amount": 4} for n in (1, 2)],
+        selling=[line(1, 1, 1, 1)],
+    )
+    weekdays = lambda **p: {r.weekday for r in procurement.delivery_weekdays(t, **p).collect()}
+    assert weekdays() == {"monday"} and weekdays(target="busiest") == {"tuesday", "thursday"}
+    assert {r.g_id for r in inventory.reorder_list(t).collect()} == {1}
+    assert {r.g_id for r in inventory.reorder_list(t, include_unsold=True).collect()} == {1, 2}
