@@ -168,10 +168,16 @@ def _send_runs(chunk_id: int, table: pa.Table, shared: pa.Table, buckets: int) -
 
 
 def _batches(strings: list[bytes]) -> Iterator[np.ndarray]:
-    """Strings to be ordered together: all with the same anchor, and about MOST_RUNS."""
-    anchors = string_anchors(b"".join(s[:LENGTH] for s in strings))[::LENGTH]
-    order = np.argsort(anchors, kind="stable")
-    border = np.flatnonzero(np.diff(anchors[order])) + 1
+    """Strings to be ordered together: all with the same anchor, and about MOST_RUNS.
+
+    Every column goes over all suffixes so far, and the longest string sets the
+    number of columns, so anchors with strings of like length come together.
+    """
+    _, anchor = np.unique(string_anchors(b"".join(s[:LENGTH] for s in strings))[::LENGTH], return_inverse=True)
+    longest = np.zeros(len(strings), np.int64)
+    np.maximum.at(longest, anchor, np.fromiter(map(len, strings), np.int64, len(strings)))
+    order = np.lexsort((anchor, longest[anchor]))
+    border = np.flatnonzero(np.diff(anchor[order])) + 1
     at = 0
     while at < len(order):
         later = np.searchsorted(border, at + MOST_RUNS)
