@@ -78,7 +78,8 @@ def assign_ids(batch: DataFrame, table: DataFrame, id_col: str, order: str, out:
     """Give each batch row new id = M + k, M the table's largest id, k its position in `order`."""
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_m"))
     placed = positions(batch, order, "_k")
-    return placed.crossJoin(F.broadcast(top)).withColumn(out, (F.col("_m") + F.col("_k")).cast("bigint")).drop("_m", "_k")  # top has one row
+    above = placed.crossJoin(F.broadcast(top))  # one row
+    return above.withColumn(out, (F.col("_m") + F.col("_k")).cast("bigint")).drop("_m", "_k")
 
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
