@@ -8,7 +8,9 @@ all documents (see suffix_order), split into parts that fit a task:
    equal strings have equal anchors. Neighbouring strings mostly share theirs.
    Anchors in one document only can't belong to a repeated string.
 2. Runs of strings with an anchor that several documents have are cut out and
-   meet by anchor. Each bucket builds the suffix order of its runs.
+   meet by anchor. Each bucket builds the suffix order of its runs. A common
+   phrase may be the anchor of any number of different runs, so runs with such
+   an anchor are cut into their strings, and these meet by all their bytes.
 3. Documents get back where their repeated strings start.
 
 Documents are worked on in chunks of a few megabytes. A chunk sends each
@@ -18,13 +20,14 @@ third of all documents have arrives once for each chunk.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.suffix_order import first_owners
@@ -38,6 +41,8 @@ CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 32 << 20
 #: Bytes hashed at once, and runs in one suffix order: few enough for a processor's cache.
 BLOCK, MOST_RUNS = 1 << 16, 2000
+#: An anchor with more runs than this is common: its strings are dealt out one by one.
+COMMON_RUNS = 20_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -95,24 +100,50 @@ def to_bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
     return ((anchors >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
 
 
+def string_hashes(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """A hash of all LENGTH bytes of the strings that start at `starts`."""
+    words, out = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,)), np.zeros(len(starts), np.uint64)
+    for k, at in enumerate([*range(0, LENGTH - 7, 8), LENGTH - 8]):
+        out = (out ^ out >> np.uint64(32) ^ words[starts + at]) * MIX[k % len(MIX)]
+    return (out ^ out >> np.uint64(32)) * MIX[0]
+
+
+def _different_runs(chunk: Chunk, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many different runs each anchor has in a chunk; `order` sorts the runs by anchor, whose first ones are at `first`."""
+    counts = np.diff(np.concatenate([first, [len(order)]]))
+    several = order[np.repeat(counts > 1, counts)]
+    seen: set[bytes] = set()
+    new = np.ones(len(chunk.start), np.int64)
+    for run, start, end in zip(several.tolist(), chunk.start[several].tolist(), (chunk.start + chunk.size)[several].tolist()):
+        string = chunk.data[start : end + LENGTH - 1]
+        if string in seen:
+            new[run] = 0
+        seen.add(string)
+    return np.add.reduceat(new[order], first) if len(first) else counts
+
+
 def _send_anchors(chunk_id: int, table: pa.Table, buckets: int) -> pa.Table:
-    """Each anchor of a chunk once, by bucket: 31 bits of it, and one that tells if several documents here have it."""
+    """Each anchor of a chunk once, by bucket, and how many different runs it has here.
+
+    An anchor is sent as 31 bits of it, and one that tells if several documents here have it.
+    """
     chunk = Chunk(table)
     chunk.find_runs()
     order = np.argsort(chunk.anchor)
     anchors, owners = chunk.anchor[order], chunk.owner[order]
     first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[: len(anchors)])
     several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first) if len(first) else np.zeros(0, bool)
+    counts = np.minimum(_different_runs(chunk, order, first), 0xFFFF).astype(np.uint16)
     anchors = anchors[first]
     low = (anchors & np.uint64(0xFFFFFFFE)).astype(np.uint32) | several.astype(np.uint32)
     bucket = to_bucket(anchors, buckets)
     border = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(bucket)])
-    parts = [part.tobytes() for part in np.split(low, border[1:])] if len(border) else []
-    return pa.table({"bucket": bucket[border], "chunk": np.full(len(border), chunk_id), "anchors": pa.array(parts, pa.binary())})
+    parts = lambda values: pa.array([part.tobytes() for part in np.split(values, border[1:])] if len(border) else [], pa.binary())
+    return pa.table({"bucket": bucket[border], "chunk": np.full(len(border), chunk_id), "anchors": parts(low), "counts": parts(counts)})
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Of each chunk's anchors in one bucket, those that more than one document has."""
+def _shared_anchors(table: pa.Table, most: int) -> pa.Table:
+    """Of each chunk's anchors in one bucket, those that more than one document has; the last bit tells if they have more than `most` runs."""
     parts = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["anchors"]]
     every = np.concatenate(parts)
     anchors = every & np.uint32(0xFFFFFFFE)
@@ -122,6 +153,10 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     shared = (every & np.uint32(1)).astype(bool)
     shared[order[1:][same]] = True
     shared[order[:-1][same]] = True
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint16) for x in table["counts"]])
+    first = np.flatnonzero(np.concatenate([[True], ~same]))
+    common = np.add.reduceat(counts[order], first, dtype=np.int64) > most
+    anchors[order] |= np.repeat(common, np.diff(np.concatenate([first, [len(order)]])))
     sizes = np.cumsum([len(p) for p in parts])[:-1]
     found = [a[s].tobytes() for a, s in zip(np.split(anchors, sizes), np.split(shared, sizes))]
     return table.set_column(table.schema.get_field_index("anchors"), "anchors", pa.array(found, pa.binary())).select(["bucket", "chunk", "anchors"])
@@ -133,6 +168,8 @@ RUNS = "bucket long, chunk long, known binary, place binary, size binary, owner
 def _send_runs(chunk_id: int, table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     """The runs of a chunk with a shared anchor, by bucket.
 
+    Those with a common anchor are cut into single strings, which go to the
+    buckets of their own hashes, in rows without `size`.
     If documents here have equal runs, only the first one's is sent. The
     strings of the others repeat it, so where these start is `known` already.
     """
@@ -143,23 +180,31 @@ def _send_runs(chunk_id: int, table: pa.Table, shared: pa.Table, buckets: int) -
         chunk.find_runs()
         bucket, low = to_bucket(chunk.anchor, buckets), chunk.anchor & np.uint64(0xFFFFFFFE)
         wanted = [np.frombuffer(a.as_buffer(), np.uint32) | np.uint64(b << 32) for a, b in zip(shared["anchors"], shared["bucket"].to_pylist())]
-        runs = np.flatnonzero(np.isin(low | bucket.astype(np.uint64) << np.uint64(32), np.concatenate(wanted)))
-        runs = runs[np.argsort(bucket[runs], kind="stable")]
+        wanted, keys = np.concatenate(wanted), low | bucket.astype(np.uint64) << np.uint64(32)
+        runs, cut = np.flatnonzero(np.isin(keys, wanted)), np.flatnonzero(np.isin(keys, wanted[wanted & np.uint64(1) > 0] - np.uint64(1)))
+        single = np.repeat(chunk.start[cut] - np.cumsum(chunk.size[cut]) + chunk.size[cut], chunk.size[cut]) + np.arange(chunk.size[cut].sum())
         press = zstandard.ZstdCompressor(level=1).compress
-        for part in np.split(runs, np.flatnonzero(np.diff(bucket[runs])) + 1):
-            first: dict[bytes, int] = {}
-            kept, strings = [], []
-            for run, start, size, owner in zip(part.tolist(), chunk.start[part].tolist(), chunk.size[part].tolist(), chunk.owner[part].tolist()):
-                string = chunk.data[start : start + size + LENGTH - 1]
-                if owner > first.setdefault(string, owner):  # documents are in the order of their ids
-                    known.append((start, start + size))
-                else:
-                    kept.append(run)
-                    strings.append(string)
-            if kept:
-                columns = {"place": chunk.start[kept].astype(np.uint32), "size": chunk.size[kept].astype(np.uint8), "owner": chunk.owner[kept]}
+        for starts, sizes, owners, to in (
+            (chunk.start[runs], chunk.size[runs], chunk.owner[runs], bucket[runs]),
+            (single, None, np.repeat(chunk.owner[cut], chunk.size[cut]), to_bucket(string_hashes(chunk.data, single), buckets)),
+        ):
+            order = np.argsort(to, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(to[order])) + 1) if len(order) else []:
+                first: dict[bytes, int] = {}
+                kept, strings = [], []
+                lengths = itertools.repeat(1) if sizes is None else sizes[part].tolist()
+                for run, start, size, owner in zip(part.tolist(), starts[part].tolist(), lengths, owners[part].tolist()):
+                    string = chunk.data[start : start + size + LENGTH - 1]
+                    if owner > first.setdefault(string, owner):  # documents are in the order of their ids
+                        known.append((start, start + size))
+                    else:
+                        kept.append(run)
+                        strings.append(string)
+                columns = {"place": starts[kept].astype(np.uint32), "owner": owners[kept]}
+                if sizes is not None:
+                    columns["size"] = sizes[kept].astype(np.uint8)
                 packed = {name: press(values.tobytes()) for name, values in columns.items()}
-                rows.append({"bucket": int(bucket[part[0]]), "bytes": press(b"".join(strings)), **packed})
+                rows.append({"bucket": int(to[part[0]]), "bytes": press(b"".join(strings)), **packed})
     if known:
         rows.append({"bucket": chunk_id % buckets, "known": np.array(known, np.uint32).tobytes()})
     names = ("bucket", "known", "place", "size", "owner", "bytes")
@@ -191,6 +236,7 @@ def _repeated_starts(table: pa.Table) -> pa.Table:
     unpress = zstandard.ZstdDecompressor().decompress
     number: dict[bytes, int] = {}
     owners: list[int] = []
+    single: list[int] = []  # strings without others around them: only equal ones can repeat them
     sent: list[tuple[int, list[int], list[int], list[int], list[int]]] = []
     out: list[tuple[int, bytes]] = []
     for row in table.to_pylist():
@@ -198,7 +244,8 @@ def _repeated_starts(table: pa.Table) -> pa.Table:
             out.append((row["chunk"], row["known"]))
             continue
         data = unpress(row["bytes"])
-        place, size, owner = (np.frombuffer(unpress(row[name]), kind).tolist() for name, kind in (("place", "u4"), ("size", "u1"), ("owner", "i8")))
+        place, owner = (np.frombuffer(unpress(row[name]), kind).tolist() for name, kind in (("place", "u4"), ("owner", "i8")))
+        size = [1] * len(place) if row["size"] is None else np.frombuffer(unpress(row["size"]), "u1").tolist()
         at, numbers = 0, []
         for n, by in zip(size, owner):
             string = data[at : at + n + LENGTH - 1]
@@ -209,11 +256,17 @@ def _repeated_starts(table: pa.Table) -> pa.Table:
             elif by < owners[k]:
                 owners[k] = by
             numbers.append(k)
+        if row["size"] is None:
+            single += numbers
         sent.append((row["chunk"], place, size, owner, numbers))
     strings, first = list(number), np.array(owners, np.int64)
     least: list[tuple[np.ndarray, int]] = [(first, 0)] * len(strings)
-    lowest, highest = np.empty((2, len(strings)), np.int64)
-    for batch in _batches(strings):
+    lowest, highest = first.copy(), first.copy()
+    others = np.ones(len(strings), bool)
+    others[single] = False
+    others = np.flatnonzero(others)
+    for batch in _batches([strings[k] for k in others.tolist()]):
+        batch = others[batch]
         found, begin = first_owners([strings[k] for k in batch.tolist()], first[batch], LENGTH)
         lowest[batch], highest[batch] = np.minimum.reduceat(found, begin), np.maximum.reduceat(found, begin)
         for k, at in zip(batch.tolist(), begin.tolist()):
@@ -232,6 +285,14 @@ def _repeated_starts(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": pa.array([c for c, _ in out], pa.int64()), "starts": pa.array([s for _, s in out], pa.binary())})
 
 
+def deal_runs(by_chunk: GroupedData, buckets: int) -> DataFrame:
+    """The runs and single strings that several documents may have, by the bucket in which equal strings meet."""
+    most = COMMON_RUNS
+    anchors = by_chunk.applyInArrow(lambda key, table: _send_anchors(key[0].as_py(), table, buckets), "bucket long, chunk long, anchors binary, counts binary")
+    shared = anchors.groupBy("bucket").applyInArrow(lambda table: _shared_anchors(table, most), "bucket long, chunk long, anchors binary")
+    return by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(lambda key, table, found: _send_runs(key[0].as_py(), table, found, buckets), RUNS)
+
+
 KEPT = "doc long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -272,10 +333,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     chunks, buckets = 1 + size // CHUNK_BYTES, 1 + size // BUCKET_BYTES
     by_chunk = rows.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(chunks))).groupBy("chunk")
 
-    anchors = by_chunk.applyInArrow(lambda key, table: _send_anchors(key[0].as_py(), table, buckets), "bucket long, chunk long, anchors binary")
-    shared = anchors.groupBy("bucket").applyInArrow(lambda table: _shared_anchors(table), "bucket long, chunk long, anchors binary")
-    runs = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(lambda key, table, found: _send_runs(key[0].as_py(), table, found, buckets), RUNS)
-    starts = runs.groupBy("bucket").applyInArrow(lambda table: _repeated_starts(table), "chunk long, starts binary")
+    starts = deal_runs(by_chunk, buckets).groupBy("bucket").applyInArrow(lambda table: _repeated_starts(table), "chunk long, starts binary")
     kept = by_chunk.cogroup(starts.groupBy("chunk")).applyInArrow(lambda table, found: _remove(table, found), KEPT)
     return kept.select(F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "n_bytes", "removed", "kept")
 

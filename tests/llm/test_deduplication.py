@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 
 from shelfstat.llm import line_dedup, repeats, simhash
 from shelfstat.llm.components import connected_components
@@ -82,6 +84,29 @@ def test_repeated_passages_go(make_docs, rows, monkeypatch):
     assert all(r.n_bytes - sum(s.end - s.start for s in r.removed) == len(r.kept) for r in found)
 
 
+def around_one_phrase(documents: int) -> list[tuple[int, str]]:
+    """A phrase between random letters, which every twentieth document shares with the one before."""
+    dice = random.Random(5)
+    letters = lambda: "".join(dice.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60))
+    texts = [letters() + " all rights reserved by the publisher of it " + letters() for _ in range(documents)]
+    return [(n, texts[n - (n % 20 == 3)][n % 3 :]) for n in range(documents)]
+
+
+def test_runs_around_a_common_phrase_are_dealt_out(make_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 8000)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 8000)
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 40)
+    rows = around_one_phrase(400)
+    docs = make_docs(rows)
+    found = repeats.remove_repeats(docs).collect()
+    assert sorted(repr((r.doc_id, r.n_bytes, bytes(r.kept))) for r in found) == sorted(map(repr, without_repeats(rows)))
+
+    size = defaultdict(int)
+    for r in repeats.deal_runs(docs.selectExpr("doc_id AS doc", "text", "doc_id % 7 AS chunk").groupBy("chunk"), 10).collect():
+        size[r.bucket] += len(zstandard.decompress(r.bytes)) if r.bytes else 0
+    assert max(size.values()) < 0.25 * sum(size.values())
+
+
 def test_no_documents_have_no_repeats(nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
