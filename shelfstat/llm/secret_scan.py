@@ -4,7 +4,8 @@ Three patterns find assigned passwords and keys, cloud access keys and long
 hexadecimal strings. Beside them, a string without white space that a
 tokenizer needs many tokens for is random: words are in its vocabulary,
 random strings aren't. Digests of known lengths and identifiers are no
-secrets and are left out of that test.
+secrets and are left out of that test. Words joined to a random string, as in
+a path or an assignment, would hide it, so parts of a string are tested too.
 """
 
 from __future__ import annotations
@@ -27,7 +28,11 @@ ASSIGNED = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 #: Strings long enough for the token test.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RANDOM = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}")
+#: Parts of a path or an assignment, and of a name.
+PART, NAME_PART = re.compile(r"[^/=]+"), re.compile(r"[^-_/=+]+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 #: MD5, SHA-1 and SHA-2 digests have these numbers of hexadecimal digits.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 ONE_CASE_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
@@ -49,14 +54,37 @@ def is_known(string: str) -> bool:
     return bool(IDENTIFIER.fullmatch(string) or len(string) in DIGEST_LENGTHS and ONE_CASE_HEX.fullmatch(string))
 
 
+def random_spans(string: str, tokens: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int]]:
+    """Where a string without white space is random.
+
+    That is all of it, or what is left without the words and known forms at
+    both ends (a key may have a / itself), or else single parts.
+    """
+
+    def is_random(start: int, end: int) -> bool:
+        some = string[start:end]
+        return end - start >= LEAST_RANDOM and not is_known(some) and end - start < chars_per_token * len(tokens.encode_ordinary(some))
+
+    if is_random(0, len(string)):
+        return [(0, len(string))]
+    parts = [m.span() for m in PART.finditer(string)]
+    other = [(a, b) for a, b in parts if not (is_known(string[a:b]) or b - a < LEAST_RANDOM and WORD.fullmatch(string, a, b))]
+    if other and is_random(other[0][0], other[-1][1]):
+        return [(other[0][0], other[-1][1])]
+    found = []
+    for a, b in other:
+        if b - a >= LEAST_RANDOM:
+            found += [(a, b)] if is_random(a, b) else [m.span() for m in NAME_PART.finditer(string, a, b) if is_random(*m.span())]
+    return found
+
+
 def find_secrets(text: str, tokens: tiktoken.Encoding, chars_per_token: float = 2.0) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, in code points, by start and then kind as in KINDS."""
     spans = [(m.start(), m.end(), 0) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), m.end(), 1) for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), m.end(), 2) for m in HEXADECIMAL.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if not is_known(m[0]) and len(m[0]) < chars_per_token * len(tokens.encode_ordinary(m[0])):
-            spans.append((m.start(), m.end(), 3))
+        spans += [(m.start() + start, m.start() + end, 3) for start, end in random_spans(m[0], tokens, chars_per_token)]
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(spans, key=lambda s: (s[0], s[2]))]
 
 
