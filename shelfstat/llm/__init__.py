@@ -15,4 +15,5 @@ docstring says) and works on whole texts. The functions that take
     simhash         near copies within a few fingerprint bits
     bpe             byte-level BPE encoding by prefix tables
     secret_scan     credentials and random strings
+    conversations   the prefix trie of conversations and what its nodes share
 """
