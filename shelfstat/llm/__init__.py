@@ -8,6 +8,7 @@ docstring says) and works on whole texts. The functions that take
     language        language of a text, by known words and character n-grams
     repeats         passages repeated across documents, by a collection suffix order
     windows         word windows repeated across documents, found by count-min sketches
+    periodic        stretches of words said again and again
     packing         documents packed into fixed-length token sequences
     quality         quality rules kept as a ledger of failure bits
     line_dedup      lines already seen in earlier documents
