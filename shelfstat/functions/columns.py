@@ -26,13 +26,13 @@ def col_or(c: Column | str) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str, scale: int = 4) -> Column:
-    """numerator / denominator as an exact decimal, rounded half away from zero.
+    """The quotient of two whole numbers as an exact decimal, rounded once, half away from zero.
 
-    Integer inputs are widened to decimal(20,0) first so that the quotient is
-    decimal, not double. A zero or NULL denominator gives NULL.
+    Both are taken as decimal(20,0), for which Spark keeps 18 decimals of the
+    quotient. Wider operands would leave it six, and round a second time. A
+    zero or NULL denominator gives NULL.
     """
-    num = col_or(numerator).cast("decimal(20,0)") if isinstance(numerator, str) else col_or(numerator)
-    den = col_or(denominator).cast("decimal(20,0)") if isinstance(denominator, str) else col_or(denominator)
+    num, den = (col_or(c).cast("decimal(20,0)") for c in (numerator, denominator))
     return F.round(F.try_divide(num, den), scale).cast(f"decimal(38,{scale})")
 
 

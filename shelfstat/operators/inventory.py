@@ -463,15 +463,13 @@ def stock_cover_days(t: StoreTables, as_of: dt.date = DEFAULT_AS_OF, window_days
     )
     stock = _supplied(t).select("g_id", "g_name", "stock")
     joined = stock.join(recent, stock.g_id == recent._g, "left").withColumn("_recent", zero_if_null("_recent"))
-    days = F.lit(int(window_days)).cast("decimal(20,0)")
+    days = F.lit(int(window_days))
     return joined.select(
         "g_id",
         "g_name",
         "stock",
-        ratio(F.col("_recent").cast("decimal(20,0)"), days, 4).alias("daily_units"),
-        ratio(F.col("stock").cast("decimal(20,0)") * days, F.when(F.col("_recent") != 0, F.col("_recent")).cast("decimal(20,0)"), 1)
-        .cast("decimal(38,1)")
-        .alias("cover_days"),
+        ratio("_recent", days, 4).alias("daily_units"),
+        ratio(F.col("stock") * days, "_recent", 1).alias("cover_days"),
     )
 
 

@@ -12,7 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfstat.sources.tables import read_tables
+from shelfstat.sources.schema import TABLE_NAMES, TABLE_SCHEMAS
+from shelfstat.sources.tables import StoreTables, read_tables
 
 
 def data_dir(name: str) -> str:
@@ -49,3 +50,17 @@ def odd(spark):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def store(spark):
+    """Tables of the rows given by column name; the other columns are null."""
+
+    def make(**rows):
+        def frame(name):
+            schema = TABLE_SCHEMAS[name]
+            return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows.get(name, [])], schema)
+
+        return StoreTables(**{name: frame(name) for name in TABLE_NAMES})
+
+    return make
