@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +37,13 @@ def snapshot_store(spark: SparkSession, source: str) -> SnapshotStore:
 
 
 def _code_fingerprint() -> str:
-    """A digest of this library's source files: it changes whenever the code that computes results does."""
+    """A digest of the source files of the store jobs: it changes whenever the code that computes results does."""
     global _CODE
     if _CODE is None:
         digest = hashlib.sha1()
         root = os.path.dirname(os.path.abspath(__file__))
         for folder, dirs, files in sorted(os.walk(root)):
-            dirs.sort()
+            dirs[:] = sorted(name for name in dirs if name != "llm")
             for name in sorted(files):
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
@@ -276,58 +276,63 @@ def write_snapshot(spark: SparkSession, source: str, table: str = "selling") ->
 WRITE_SNAPSHOT_SQL = "SELECT * FROM selling"
 
 
-def publish_judged(spark: SparkSession, source: str, judged: dict[str, DataFrame], run: str) -> dict[str, DataFrame]:
+def publish_judged(
+    spark: SparkSession, source: str, judged: dict[str, DataFrame], run: str, keep: Collection[str] = ()
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Write judged rows once per table, then publish the accepted rows and the quarantine from that write.
 
-    Returns the judged rows read back, per table. A rerun of the same run
-    finds every committed step and writes only what is missing.
+    Of the tables in `keep`, rejected rows are published too, and are listed
+    with their rule in a table of flagged rows in place of the quarantine.
+    Returns the judged rows and the published ones, per table. A rerun of the
+    same run finds every committed step and writes only what is missing.
     """
     store = snapshot_store(spark, source)
-    out = {}
+    key = run_key(spark, source, run)
+    written, published = {}, {}
     for table, frame in judged.items():
-        snap = store.write(frame, f"{table}_judged", run=run_key(spark, source, run))
-        written = spark.read.parquet(snap.path)
-        columns = [c for c in written.columns if c not in ("status", "rule")]
-        accepted, quarantine = ingest.split(written, columns)
-        store.write(accepted, table, run=run_key(spark, source, run))
-        store.write(quarantine, f"{table}_quarantine", run=run_key(spark, source, run))
-        out[table] = written
-    return out
+        written[table] = spark.read.parquet(store.write(frame, f"{table}_judged", run=key).path)
+        columns = [c for c in frame.columns if c not in ("status", "rule")]
+        accepted, rejected = ingest.split(written[table], columns)
+        if table in keep:
+            accepted = written[table].select(*columns)
+        published[table] = spark.read.parquet(store.write(accepted, table, run=key).path)
+        store.write(rejected, f"{table}_{'flagged' if table in keep else 'quarantine'}", run=key)
+    return written, published
 
 
 def ingest_sale_lines(spark: SparkSession, source: str) -> DataFrame:
     """Validate the sale-line feed; accepted lines become a selling snapshot, rejects its quarantine."""
-    judged = publish_judged(spark, source, ingest.ingest_sale_lines(_tables(spark, source)), run="ingest_sale_lines")
+    judged, _ = publish_judged(spark, source, ingest.ingest_sale_lines(_tables(spark, source)), run="ingest_sale_lines")
     return judged["selling"]
 
 
 def ingest_receipts(spark: SparkSession, source: str) -> DataFrame:
     """Validate receipt headers; accepted receipts become a receipts snapshot, rejects its quarantine."""
-    judged = publish_judged(spark, source, ingest.ingest_receipts(_tables(spark, source)), run="ingest_receipts")
+    judged, _ = publish_judged(spark, source, ingest.ingest_receipts(_tables(spark, source)), run="ingest_receipts")
     return judged["receipts"]
 
 
 def ingest_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Validate delivery headers and lots; accepted rows become invoice and supplies snapshots."""
-    judged = publish_judged(spark, source, ingest.ingest_deliveries(_tables(spark, source)), run="ingest_deliveries")
+    judged, _ = publish_judged(spark, source, ingest.ingest_deliveries(_tables(spark, source)), run="ingest_deliveries")
     return ingest.status_by_table(judged, {"invoice": "i_id", "supplies": "s_id"})
 
 
 def ingest_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Validate departments, manufacturers and products; accepted rows become snapshots of the three."""
-    judged = publish_judged(spark, source, ingest.ingest_catalog(_tables(spark, source)), run="ingest_catalog")
+    judged, _ = publish_judged(spark, source, ingest.ingest_catalog(_tables(spark, source)), run="ingest_catalog")
     return ingest.status_by_table(judged, {"departments": "d_id", "manufacturers": "m_id", "goods": "g_id"})
 
 
 def ingest_staff(spark: SparkSession, source: str) -> DataFrame:
     """Validate worker records; accepted workers become a workers snapshot, rejects its quarantine."""
-    judged = publish_judged(spark, source, ingest.ingest_staff(_tables(spark, source)), run="ingest_staff")
+    judged, _ = publish_judged(spark, source, ingest.ingest_staff(_tables(spark, source)), run="ingest_staff")
     return judged["workers"].select("w_id", "status", "rule")
 
 
 def ingest_discount_cards(spark: SparkSession, source: str) -> DataFrame:
     """Validate loyalty cards; accepted cards become a discount_cards snapshot, rejects its quarantine."""
-    judged = publish_judged(spark, source, ingest.ingest_discount_cards(_tables(spark, source)), run="ingest_discount_cards")
+    judged, _ = publish_judged(spark, source, ingest.ingest_discount_cards(_tables(spark, source)), run="ingest_discount_cards")
     return judged["discount_cards"].select("dc_id", "status", "rule")
 
 

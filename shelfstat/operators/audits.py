@@ -14,10 +14,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelfstat.functions.columns import as_date, calendar_age, day_start
 from shelfstat.plans.admission import admit_against_stock
-from shelfstat.plans.frames import distinct_lines
+from shelfstat.plans.frames import distinct_lines, materialize
+from shelfstat.plans.keys import missing_ids, repeated_ids
 from shelfstat.sources.schema import (
     DEFAULT_AS_OF,
     EARLIEST_DATE,
@@ -35,6 +37,10 @@ from shelfstat.sources.schema import (
 from shelfstat.sources.tables import StoreTables
 
 
+#: Missing keys that are sent to every task at most: about 50 MB.
+MOST_MISSING = 1_000_000
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -278,17 +284,18 @@ def _key_columns() -> list[tuple[str, str]]:
 
 
 def check_unique_keys(t: StoreTables) -> DataFrame:
-    """Values of the nine primary keys and three unique columns held by more than one row."""
+    """Values of the nine primary keys and three unique columns held by more than one row.
+
+    Ids are counted in blocks, so far fewer rows are shuffled than there are ids.
+    """
     parts = []
     for name, col in _key_columns():
-        parts.append(
-            t.table(name)
-            .filter(F.col(col).isNotNull())
-            .groupBy(F.col(col).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") > 1)
-            .select(F.lit(name).alias("table"), F.lit(col).alias("column"), "value", "rows")
-        )
+        rows = t.table(name)
+        if isinstance(rows.schema[col].dataType, IntegralType):
+            found = repeated_ids(rows, col)
+        else:
+            found = rows.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+        parts.append(found.select(F.lit(name).alias("table"), F.lit(col).alias("column"), F.col("value").cast("string").alias("value"), "rows"))
     return _union(parts)
 
 
@@ -300,20 +307,26 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL ".join(
 
 
 def check_foreign_keys(t: StoreTables) -> DataFrame:
-    """Non-null references that point to no existing parent row."""
+    """Non-null references that point to no existing parent row.
+
+    The missing keys are found first, among the distinct ones, and are
+    stored. Then the rows that hold them are fetched. While the missing keys
+    are few enough to be sent to every task, no child table is shuffled.
+    """
+    lost = [
+        missing_ids(t.table(child), col, t.table(parent), pcol).select(F.lit(child).alias("table"), F.lit(col).alias("column"), "missing")
+        for child, col, parent, pcol in FOREIGN_KEYS
+    ]
+    missing = materialize(_union(lost))
+    if missing.count() <= MOST_MISSING:
+        missing = F.broadcast(missing)
     parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        keys = t.table(parent).select(F.col(pcol).alias("_k")).distinct()
-        c = t.table(child).filter(F.col(col).isNotNull())
-        parts.append(
-            c.join(keys, c[col] == keys._k, "left_anti").select(
-                F.lit(child).alias("table"),
-                F.col(PRIMARY_KEYS[child]).cast("bigint").alias("id"),
-                F.lit(col).alias("column"),
-                F.col(col).cast("bigint").alias("missing"),
-            )
-        )
-    return _union(parts).distinct()
+    for name in dict.fromkeys(child for child, *_ in FOREIGN_KEYS):
+        columns = [col for child, col, *_ in FOREIGN_KEYS if child == name]
+        references = F.array(*(F.struct(F.lit(col).alias("column"), F.col(col).cast("bigint").alias("missing")) for col in columns))
+        parts.append(t.table(name).select(F.lit(name).alias("table"), F.col(PRIMARY_KEYS[name]).cast("bigint").alias("id"), F.inline(references)))
+    found = [part.join(missing, ["table", "column", "missing"]) for part in parts]
+    return _union(found).select("table", "id", "column", "missing").distinct()
 
 
 CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(

@@ -1,22 +1,19 @@
 """Immutable table snapshots with all-or-nothing visibility.
 
-A snapshot of table T lives in its own folder `<root>/<T>/snapshot=<name>`,
-named after the run that writes it, and is never written over once
-committed. Versions are numbered in commit order by the manifest. Visibility is
-decided by the table's manifest, `<root>/<T>/_manifest`, a small Parquet
-dataset with one row per committed snapshot. A snapshot is committed by
-appending its manifest row after its data write has finished, so a reader
-that goes through the manifest never sees a half-written snapshot. Spark
-moves the files of one write into place at job commit, so the manifest
-append itself is all-or-nothing.
-
-A run stopped before its manifest row was written leaves an uncommitted
-folder behind; the rerun of that run writes the same folder and replaces
-it (overwrite mode on a folder no committed reader points at). A run identified by a `run`
-name that already committed returns its snapshot instead of writing again,
-so a rerun after a completed run neither doubles rows nor applies a
-non-idempotent change twice. Derived snapshots record their base version
-and a retry always starts again from that base, never from its own output.
+A snapshot of table T lives in its own folder `<root>/<T>/snapshot=<name>`, and
+is never written over. Versions are numbered in commit order by the table's
+manifest, `<root>/<T>/_manifest`, a folder with one small file per snapshot. A
+snapshot is committed by adding its file, in one step, after its data is
+complete. So a reader that goes through the manifest never sees a half-written
+snapshot.
+
+The file is named after the run, and can be added only once. If the same run is
+on its way in several processes, each writes to a folder of its own, the first
+complete one is committed, and all of them return it. A stopped run leaves a
+folder that no reader sees. A run that has committed returns its snapshot
+instead of writing again, so a rerun neither doubles rows nor applies a
+non-idempotent change twice. Derived snapshots record their base version, and a
+retry always starts again from that base, never from its own output.
 """
 
 from __future__ import annotations
@@ -32,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.errors import AnalysisException
 
+from shelfstat.sources.files import write_first
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -77,19 +76,9 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed snapshot of {table!r} at version {version}")
         return snaps[-1].path
 
-    def run_path(self, table: str, run: str | None) -> str:
-        """The folder a write of `table` by `run` goes to.
-
-        A named run always writes the same folder, so its rerun replaces what
-        a stopped attempt left there; runs never share a folder, so writers
-        of one table never collide. An unnamed write gets a fresh folder.
-        """
-        name = hashlib.sha1(run.encode()).hexdigest()[:20] if run is not None else uuid.uuid4().hex
-        return f"{self.root}/{table}/snapshot={name}"
-
     def manifest(self, table: str) -> DataFrame:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_path(table))
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_path(table))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], MANIFEST_SCHEMA)
@@ -116,26 +105,25 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed snapshot of {table!r}" + (f" at version {version}" if version is not None else ""))
         return self.spark.read.parquet(snaps[-1].path)
 
-    def _commit(self, snap: Snapshot) -> None:
-        row = [(snap.version, snap.base, snap.run, snap.path, dt.datetime.now())]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self._manifest_path(snap.table))
+    def _commit(self, snap: Snapshot) -> str:
+        """Add a snapshot to its table's manifest; returns the path of the one that its run has there."""
+        name = uuid.uuid4().hex if snap.run is None else hashlib.sha1(snap.run.encode()).hexdigest()
+        row = {"version": snap.version, "base": snap.base, "run": snap.run, "path": snap.path, "committed_at": dt.datetime.now().isoformat()}
+        return json.loads(write_first(self.spark, f"{self._manifest_path(snap.table)}/{name}", json.dumps(row)))["path"]
 
     def write(self, df: DataFrame, table: str, run: str | None = None, base: int | None = None) -> Snapshot:
         """Write `df` as the next version of `table` and commit it.
 
-        With `run`, a snapshot already committed by the same run is returned
-        as it is. The data goes to a folder no committed snapshot uses.
+        With `run`, a snapshot that the same run has committed, in this process
+        or another, is returned as it is.
         """
-        snaps = self.committed(table)
-        if run is not None:
-            done = [s for s in snaps if s.run == run]
-            if done:
-                return done[-1]
-        version = (snaps[-1].version + 1) if snaps else 1
-        snap = Snapshot(table, version, self.run_path(table, run), base, run)
-        df.write.mode("overwrite").parquet(snap.path)
-        self._commit(snap)
-        return snap
+        done = [s for s in self.committed(table) if run is not None and s.run == run]
+        if done:
+            return done[-1]
+        path = f"{self.root}/{table}/snapshot={uuid.uuid4().hex}"
+        df.write.parquet(path)
+        path = self._commit(Snapshot(table, len(self.committed(table)) + 1, path, base, run))
+        return next(s for s in self.committed(table) if s.path == path)
 
     def derive(self, table: str, change, run: str, seed: DataFrame | None = None) -> Snapshot:
         """Apply `change` (DataFrame -> DataFrame) to the latest snapshot and commit the result.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import shutil
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -77,13 +80,29 @@ def test_replaced_files_give_new_results(spark, source):
 
 def test_snapshots_committed_at_once_are_both_readable(spark, scratch):
     one, two = SnapshotStore(spark, scratch), SnapshotStore(spark, scratch)
-    two.committed = lambda table: []  # it looked before the other one committed
+    two._commit = lambda snap: SnapshotStore._commit(two, dataclasses.replace(snap, version=1))  # it looked before the other one committed
     one.write(spark.range(1), "t", run="a")
     two.write(spark.range(2), "t", run="b")
     assert [s.version for s in one.committed("t")] == [1, 2]
     assert [one.read("t", version).count() for version in (1, 2)] == [1, 2]
 
 
+def test_one_run_in_several_processes_leaves_one_snapshot(spark, scratch):
+    started = threading.Barrier(4)
+
+    def attempt(n):
+        store = SnapshotStore(spark, scratch)
+        look = store.committed
+        store.committed = lambda table: (started.wait(60), setattr(store, "committed", look), look(table))[2]  # all look before one writes
+        return store.write(spark.range(100).repartition(2), "t", run="night")
+
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(attempt, range(4)))
+    store = SnapshotStore(spark, scratch)
+    assert len({snap.path for snap in found}) == len(store.committed("t")) == 1
+    assert store.read("t").count() == 100
+
+
 def test_each_run_raises_again_and_a_retry_does_not(spark, source):
     pay = lambda frame: frame.agg({"w_salary": "sum"}).first()[0]
     first = pay(jobs.seniority_raise(spark, source, run="may"))
@@ -108,6 +127,32 @@ def test_refreshed_tables_fit_together_after_a_stop(spark, source):
     assert lines.join(goods, lines.sel_g_id == goods.g_id, "left_anti").count() == 0
 
 
+def test_sales_of_faulty_staff_stay_and_replaced_files_count(spark, store, scratch):
+    worker = {"w_name": "A", "w_job": "cashier", "w_employment_date": dt.date(2015, 1, 1), "w_birth_date": dt.date(1990, 1, 1), "w_salary": Decimal(9)}
+    lines = [line(n, n, 1, 1) for n in (1, 2, 3, 4)]
+    t = store(
+        departments=[{"d_id": 1, "d_name": "tea", "d_shelving_type": "open"}],
+        goods=[{"g_id": 1, "g_name": "tea", "g_retail_price": Decimal(2), "g_d_id": 1, "g_m_id": 5}],
+        # one cashier turned 60, one has no salary on record, one is a guard
+        workers=[worker | {"w_id": 1, "w_birth_date": dt.date(1957, 1, 1)}, worker | {"w_id": 2, "w_salary": None}, worker | {"w_id": 3, "w_job": "guard"}],
+        receipts=[{"t_id": n, "t_date_time": NOON + dt.timedelta(hours=n), "t_w_id": n} for n in (1, 2, 3, 4)],
+        supplies=[{"s_id": 1, "s_g_id": 1, "s_i_id": 1, "s_units_amount": 9, "s_purchase_price": Decimal(1)}],
+        invoice=[{"i_id": 1, "i_w_id": 4, "i_date_time": NOON}],
+        selling=lines,
+    )
+    for name, frame in t.items():
+        frame.coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    reports = {"cashier_scorecard": workforce.cashier_scorecard}
+    receipts = lambda: {r.w_id: r.receipts for r in refresh.published_report(spark, scratch, "cashier_scorecard").collect()}
+    refresh.nightly_refresh(spark, scratch, run="night", reports=reports)
+    assert receipts() == {1: 1, 2: 1}
+    flagged = jobs.snapshot_store(spark, scratch).read("workers_flagged")
+    assert {(r.w_id, r.rule) for r in flagged.collect()} == {(1, "too_old"), (2, "salary_null")}
+    t.receipts.filter("t_id = 2").coalesce(1).write.mode("overwrite").parquet(f"{scratch}/receipts.parquet")
+    refresh.nightly_refresh(spark, scratch, run="night", reports=reports)
+    assert receipts() == {2: 1}
+
+
 def test_reports_for_one_product_department_or_worker(spark, odd):
     product = odd.goods.filter("g_id > 1").first().g_id
     everything = {r.g_id: r.stock for r in inventory.stock_on_hand(odd).collect()}

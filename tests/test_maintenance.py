@@ -177,7 +177,7 @@ def test_snapshot_store_reruns_and_widened_schema(spark, scratch):
     assert first == again and len(store.committed("selling")) == 1
     assert sorted(tuple(r) for r in store.read("selling").collect()) == sorted(tuple(r) for r in t.selling.collect())
     # A stopped run leaves an uncommitted folder that the rerun of that run replaces.
-    t.goods.write.parquet(store.run_path("selling", "next"))
+    t.goods.write.parquet(f"{store.root}/selling/snapshot=stopped")
     assert len(store.committed("selling")) == 1
     second = store.write(t.selling.limit(1), "selling", run="next")
     assert second.version == 2 and store.read("selling", 2).count() == 1
