@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfstat.operators import audits, estimates, ingest, insights, inventory, maintenance, procurement, sales, workforce
+from shelfstat.sources.buckets import store_by_receipt
 from shelfstat.sources.files import files_version
 from shelfstat.sources.schema import TABLE_NAMES
 from shelfstat.sources.snapshots import SnapshotStore, shared_folder
@@ -76,7 +77,12 @@ def publish_table(spark: SparkSession, source: str, table: str, rows: DataFrame,
     return spark.read.parquet(snap.path)
 
 
-def change_table(spark: SparkSession, source: str, table: str, change: Callable[[StoreTables], DataFrame], run: str | None, name: str) -> DataFrame:
+def tables_by_receipt(spark: SparkSession, source: str) -> StoreTables:
+    """The tables of a source folder with receipts and sale lines in matching buckets, stored once per version of the files."""
+    return store_by_receipt(snapshot_store(spark, source), _tables(spark, source), run_key(spark, source, "by_receipt"))
+
+
+def change_table(spark: SparkSession, source: str, table: str, change: Callable[[StoreTables], DataFrame], run: str | None, name: str, by_receipt: bool = False) -> DataFrame:
     """Publish a changed `table`.
 
     Without `run`, the change is applied to the source table, once for each
@@ -84,7 +90,7 @@ def change_table(spark: SparkSession, source: str, table: str, change: Callable[
     snapshot, so each new run changes the table again. A retry of a run starts
     from the snapshot that the run started from, never from its own output.
     """
-    tables = _tables(spark, source)
+    tables = tables_by_receipt(spark, source) if by_receipt else _tables(spark, source)
     if run is None:
         return publish_table(spark, source, table, change(tables), run=name)
     snap = snapshot_store(spark, source).derive(table, lambda rows: change(tables.replace(**{table: rows})), f"{name}:{run}", seed=tables.table(table))
@@ -154,7 +160,6 @@ cashier_throughput = job(workforce.cashier_throughput)
 cashier_top_product = job(workforce.cashier_top_product)
 cashier_customer_by_visits = job(workforce.cashier_customer_by_visits)
 best_cashier = job(workforce.best_cashier)
-cashier_scorecard = job(workforce.cashier_scorecard)
 
 check_worker_dates = job(audits.check_worker_dates)
 check_delivery_receiver = job(audits.check_delivery_receiver)
@@ -179,6 +184,11 @@ approx_top_products = job(estimates.approx_top_products)
 forecast_daily_units = job(estimates.forecast_daily_units)
 
 
+def cashier_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """One line per receipt-issuing worker id, from tables stored by receipt."""
+    return workforce.cashier_scorecard(tables_by_receipt(spark, source))
+
+
 def retire_workers(spark: SparkSession, source: str) -> DataFrame:
     """The workers table with every active worker of retirement age fired on as_of. Published as a new workers snapshot."""
     rows = workforce.retire_workers(_tables(spark, source))
@@ -190,7 +200,7 @@ def seniority_raise(spark: SparkSession, source: str, run: str | None = None) ->
 
 def loyalty_upgrade(spark: SparkSession, source: str, run: str | None = None) -> DataFrame:
     """The cards table with one more discount point for clients who spent above min_spend; see `change_table` for `run`."""
-    return change_table(spark, source, "discount_cards", workforce.loyalty_upgrade, run, "loyalty_upgrade")
+    return change_table(spark, source, "discount_cards", workforce.loyalty_upgrade, run, "loyalty_upgrade", by_receipt=True)
 
 def publish_tables(spark: SparkSession, source: str, frames: dict[str, DataFrame], run: str) -> dict[str, str]:
     """Write each frame as a new snapshot of its table; returns table -> snapshot path."""

@@ -39,7 +39,7 @@ def approx_distinct_cards_by_month(t: StoreTables, rsd: float = CARD_SKETCH_RSD)
 
 def receipt_values(t: StoreTables) -> DataFrame:
     """t_id, t_date_time, value: receipt gross over distinct lines whose product exists."""
-    lines = lines_by_receipt(t.selling)
+    lines = lines_by_receipt(t)
     g = t.goods.select("g_id", "g_retail_price")
     per = (
         lines.join(g, lines.sel_g_id == g.g_id)

@@ -403,7 +403,7 @@ def monthly_stock_by_department(
         .join(g, F.col("s_g_id") == F.col("g_id"))
         .select("g_d_id", F.col("i_date_time").alias("ts"), zero_if_null("s_units_amount").cast("bigint").alias("delta"))
     )
-    lines = lines_by_receipt(t.selling)
+    lines = lines_by_receipt(t)
     sold = (
         lines.join(t.receipts, F.col("sel_t_id") == F.col("t_id"))
         .join(g, F.col("sel_g_id") == F.col("g_id"))

@@ -35,7 +35,7 @@ def distinct_lines(selling: DataFrame) -> DataFrame:
     return selling.dropDuplicates(["sel_id"])
 
 
-def lines_by_receipt(selling: DataFrame) -> DataFrame:
+def lines_by_receipt(t: StoreTables) -> DataFrame:
     """Distinct sale lines, hash-partitioned by receipt id.
 
     Copies of a line are identical rows, so they share their receipt id.
@@ -43,9 +43,9 @@ def lines_by_receipt(selling: DataFrame) -> DataFrame:
     on (sel_t_id, sel_id) then needs no shuffle of its own. A join with
     receipts on that key reuses the same partitioning, so one shuffle of
     the lines serves both. The receipt id spreads evenly: no receipt holds
-    more than a handful of lines.
+    more than a handful of lines. Tables stored by receipt have all this already.
     """
-    return selling.repartition("sel_t_id").dropDuplicates(["sel_t_id", "sel_id"])
+    return t.selling if t.by_receipt else t.selling.repartition("sel_t_id").dropDuplicates(["sel_t_id", "sel_id"])
 
 
 def received_per_product(supplies: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def sale_lines(t: StoreTables, card: str = "none") -> DataFrame:
     card='left' adds the receipt's card columns (NULL when there is no card
     or it does not exist); card='inner' keeps only receipts whose card exists.
     """
-    lines = lines_by_receipt(t.selling)
+    lines = lines_by_receipt(t)
     out = lines.join(t.receipts, lines.sel_t_id == t.receipts.t_id).join(
         t.goods, lines.sel_g_id == t.goods.g_id
     )
@@ -175,7 +175,7 @@ def latest_lot_by_time(t: StoreTables) -> DataFrame:
 
 def line_times(t: StoreTables) -> DataFrame:
     """Distinct sale lines with their receipt's time and card (inner join to receipts)."""
-    lines = lines_by_receipt(t.selling)
+    lines = lines_by_receipt(t)
     return lines.join(t.receipts, lines.sel_t_id == t.receipts.t_id).select(
         "sel_id", "sel_units_amount", "sel_t_id", "sel_g_id", "t_date_time", "t_dc_id", "t_w_id"
     )

@@ -23,6 +23,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +112,8 @@ class SnapshotStore:
         row = {"version": snap.version, "base": snap.base, "run": snap.run, "path": snap.path, "committed_at": dt.datetime.now().isoformat()}
         return json.loads(write_first(self.spark, f"{self._manifest_path(snap.table)}/{name}", json.dumps(row)))["path"]
 
-    def write(self, df: DataFrame, table: str, run: str | None = None, base: int | None = None) -> Snapshot:
-        """Write `df` as the next version of `table` and commit it.
+    def write(self, df: DataFrame, table: str, run: str | None = None, base: int | None = None, save: Callable[[DataFrame, str], None] | None = None) -> Snapshot:
+        """Write `df` as the next version of `table` and commit it; `save` writes it to a path in a way of its own.
 
         With `run`, a snapshot that the same run has committed, in this process
         or another, is returned as it is.
@@ -121,7 +122,7 @@ class SnapshotStore:
         if done:
             return done[-1]
         path = f"{self.root}/{table}/snapshot={uuid.uuid4().hex}"
-        df.write.parquet(path)
+        (save or (lambda rows, to: rows.write.parquet(to)))(df, path)
         path = self._commit(Snapshot(table, len(self.committed(table)) + 1, path, base, run))
         return next(s for s in self.committed(table) if s.path == path)
 

@@ -25,7 +25,11 @@ from shelfstat.sources.schema import TABLE_NAMES, TABLE_SCHEMAS
 
 @dataclasses.dataclass(frozen=True)
 class StoreTables:
-    """The nine typed tables of one store database, as lazy DataFrames."""
+    """The nine typed tables of one store database, as lazy DataFrames.
+
+    `by_receipt` says that receipts and distinct sale lines lie in matching
+    buckets; see `shelfstat.sources.buckets`.
+    """
 
     departments: DataFrame
     workers: DataFrame
@@ -36,6 +40,7 @@ class StoreTables:
     supplies: DataFrame
     receipts: DataFrame
     selling: DataFrame
+    by_receipt: bool = False
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -44,8 +49,9 @@ class StoreTables:
         for name in TABLE_NAMES:
             yield name, self.table(name)
 
-    def replace(self, **frames: DataFrame) -> "StoreTables":
-        return dataclasses.replace(self, **frames)
+    def replace(self, by_receipt: bool = False, **frames: DataFrame) -> "StoreTables":
+        """These tables with some others in their place; new receipts or sale lines aren't stored by receipt unless it is said."""
+        return dataclasses.replace(self, by_receipt=by_receipt or self.by_receipt and not {"receipts", "selling"} & frames.keys(), **frames)
 
 
 class MissingTableError(FileNotFoundError):
