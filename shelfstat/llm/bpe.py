@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NEVER = 1 << 40
 #: Entries that each of a task's caches may hold before it starts anew.
 CACHE_SIZE = 400_000
+#: How many first bytes of pieces have their table kept.
+HEADS = (3, 5, 7, 9)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,8 +49,14 @@ class Vocabulary:
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        #: For everything that a token can end with: the tokens that this ends with, with their lengths, the longest first.
+        self.endings: dict[bytes, tuple[tuple[int, int], ...]] = {b"": ()}
+        for ending in sorted({token[at:] for token in ranks for at in range(len(token))}, key=len):
+            shorter = self.endings[ending[1:]]
+            self.endings[ending] = ((len(ending), ranks[ending]), *shorter) if ending in ranks else shorter
         self._ends: dict[int, tuple] = {}
         self._follows: dict[tuple[int, int], bool] = {}
+        self._heads: dict[bytes, list[int]] = {}
 
     def _merged(self, data: bytes, below: int) -> list[int]:
         """Encode a few bytes by merging the pair of lowest rank while that is less than `below`."""
@@ -89,23 +97,25 @@ class Vocabulary:
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of `data`; `known` has the first entries."""
-        last, get, follows = list(known or ()), self.ranks.get, self._follows
+        last, endings, follows = list(known or ()), self.endings, self._follows
         if len(follows) > 4 * CACHE_SIZE:
             follows.clear()
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = get(data[start:end])
-                if token is None:
-                    continue
-                if start:
-                    pair = last[start - 1], token
-                    fits = follows.get(pair)
-                    if fits is None:
-                        fits = follows[pair] = self.may_follow(*pair)
-                    if not fits:
-                        continue
-                last.append(token)
-                break
+            for start in range(end - 1, -1, -1):
+                ending = endings.get(data[start:end])
+                if ending is None:
+                    break
+                found = ending
+            for size, token in found:
+                if size == end:
+                    break
+                pair = last[end - size - 1], token
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self.may_follow(*pair)
+                if fits:
+                    break
+            last.append(token)
         return last
 
     def replaced(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -134,7 +144,22 @@ class Vocabulary:
     def encode_piece(self, data: bytes) -> list[int]:
         """Encode one piece; a piece that is itself a token is that token."""
         whole = self.ranks.get(data)
-        return self.tokens(self.last_tokens(data)) if whole is None else [whole]
+        return self.tokens(self.last_tokens(data, self._start(data))) if whole is None else [whole]
+
+    def _start(self, data: bytes) -> list[int]:
+        """The table of the longest of `data`'s first HEADS bytes; many pieces begin alike, so tables are kept."""
+        known: list[int] = []
+        for size in HEADS:
+            if size >= len(data):
+                break
+            head = data[:size]
+            table = self._heads.get(head)
+            if table is None:
+                if len(self._heads) >= CACHE_SIZE:
+                    self._heads.clear()
+                table = self._heads[head] = self.last_tokens(head, known)
+            known = table
+        return known
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
@@ -205,6 +230,12 @@ class TextEncoder:
         return list(chain.from_iterable(self.words.parts(text))) if text else []
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder for each Python process, so that its tasks share what they have encoded."""
+    return TextEncoder(vocabulary(path))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode every whole text: doc_id and ids, one row for each row of `docs`.
 
@@ -213,7 +244,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def make():
-        encoder = TextEncoder(vocabulary(ranks_path))
+        encoder = text_encoder(ranks_path)
         return lambda rows: {"doc_id": rows["doc_id"], "ids": list(map(encoder.encode, rows["text"]))}
 
     return map_rows(docs.select("doc_id", "text"), make, "doc_id long, ids array<int>")
@@ -228,7 +259,7 @@ def check_round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def make():
-        encoder = TextEncoder(vocabulary(ranks_path))
+        encoder = text_encoder(ranks_path)
         decimal = {rank: str(rank) for rank in encoder.vocab.token_bytes}
         sha256 = lambda data: hashlib.sha256(data).hexdigest()
 

@@ -9,12 +9,13 @@ probability beside the others.
 from __future__ import annotations
 
 import dataclasses
-import re
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from shelfstat.llm.texts import fold, learning_rows, map_rows, read_documents
 
 UNDETERMINED = "und"
 LONGEST = 5
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 #: Words that a task keeps the scores of until it starts anew.
 CACHE_SIZE = 300_000
 
