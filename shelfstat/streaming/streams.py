@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,8 +26,10 @@ from shelfstat.functions.columns import day_start
 from shelfstat.operators.maintenance import upsert
 from shelfstat.sources.schema import EARLIEST_DATE, TABLE_SCHEMAS
 
-# Width of the receipt id ranges that partition the seen-receipts state.
-ID_BUCKET = 1 << 20
+# Width of the receipt id ranges that partition the seen-receipts state, and how many partitions they are dealt to.
+ID_BUCKET, BUCKETS = 1 << 20, 1024
+#: Batches after which an output table is written as a whole again.
+MERGE_EVERY = 20
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,6 +40,11 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
+def _bucket(t_id: str) -> Column:
+    """The partition of a receipt id; there are BUCKETS of them at most, so lists of them stay short."""
+    return F.pmod(F.expr(f"{t_id} div {ID_BUCKET}"), F.lit(BUCKETS)).cast("bigint")
+
+
 def _start(df: DataFrame, sink, checkpoint: str, name: str, mode: str, continuous: str | None) -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(processingTime=continuous) if continuous else writer.trigger(availableNow=True)
@@ -75,24 +82,60 @@ def _read_batch(spark: SparkSession, path: str, batch_id: int, like: DataFrame)
     return spark.read.schema(like.schema).parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def _publish_version(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Write the output table as of batch `batch_id`; readers take the highest complete version."""
-    df.write.mode("overwrite").parquet(f"{path}/version={int(batch_id)}")
-    spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("append").parquet(f"{path}/_committed")
+def _commit(spark: SparkSession, path: str, batch_id: int, key: str | None, whole: bool) -> None:
+    mark = spark.createDataFrame([(int(batch_id), key, whole)], "batch_id bigint, key string, whole boolean")
+    mark.coalesce(1).write.mode("append").parquet(f"{path}/_committed")
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a stream's output table."""
-    committed = spark.read.parquet(f"{path}/_committed").agg(F.max("version").alias("v")).collect()[0].v
-    return spark.read.parquet(f"{path}/version={int(committed)}")
+def _publish_whole(spark: SparkSession, table: DataFrame, path: str, batch_id: int) -> None:
+    """Write an output table anew as of batch `batch_id`."""
+    _write_batch(table, f"{path}/whole", batch_id)
+    _commit(spark, path, batch_id, None, True)
+
+
+def _publish_changes(spark: SparkSession, changed: DataFrame, key: str, path: str, batch_id: int) -> None:
+    """Write the rows of an output table that batch `batch_id` has changed or added, one for each `key`.
+
+    The whole table is written only with every MERGE_EVERY-th batch, so that
+    readers never merge more than that many sets of changes.
+    """
+    _write_batch(changed, f"{path}/changes", batch_id)
+    whole = batch_id % MERGE_EVERY == MERGE_EVERY - 1
+    if whole:
+        changed = _read_batch(spark, f"{path}/changes", batch_id, changed)
+        current = _output(spark, path, batch_id)
+        _write_batch(changed if current is None else upsert(current, changed, key), f"{path}/whole", batch_id)
+    _commit(spark, path, batch_id, key, whole)
 
 
-def _latest_output(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+def _output(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """An output table as of its newest committed batch (below `before`): the last whole table and all changes since."""
     marks = _read_or_none(spark, f"{path}/_committed")
     if marks is None:
         return None
-    row = marks.filter(F.col("version") < F.lit(int(before))).agg(F.max("version").alias("v")).collect()[0]
-    return None if row.v is None else spark.read.parquet(f"{path}/version={int(row.v)}")
+    marks = marks if before is None else marks.filter(F.col("batch_id") < before)
+    last, whole, key = marks.agg(F.max("batch_id"), F.max(F.when(F.col("whole"), F.col("batch_id"))), F.max("key")).first()
+    if last is None:
+        return None
+    batches = [(f"{path}/whole", whole)] if whole is not None else []
+    batches += [(f"{path}/changes", n) for n in range(0 if whole is None else whole + 1, last + 1)] if key else []
+    table = None
+    for folder, number in batches:
+        rows = spark.read.parquet(f"{folder}/batch_id={number}").withColumn("_batch", F.lit(number))
+        table = rows if table is None else table.unionByName(rows)
+    if key is None:
+        return table.drop("_batch")
+    columns = [c for c in table.columns if c not in (key, "_batch")]
+    newest = table.groupBy(key).agg(F.max_by(F.struct(*columns), "_batch").alias("row"))
+    return newest.select(key, "row.*")
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed state of a stream's output table."""
+    table = _output(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no stream has published to {path} yet")
+    return table
 
 
 def stream_stock_levels(
@@ -108,8 +151,8 @@ def stream_stock_levels(
 
     Lots and lines form one stream of movements; a line re-sent in any later
     batch is dropped by sel_id. Totals per product are a streaming
-    aggregate in update mode, and each batch upserts its updated products
-    into the stock table at `output`.
+    aggregate in update mode, and each batch writes its updated products
+    to the stock table at `output`.
     """
     lots = file_stream(spark, supplies_dir, "supplies", files_per_batch).select(
         F.lit("lot").alias("kind"),
@@ -130,13 +173,30 @@ def stream_stock_levels(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select("g_id", "received", "sold", (F.col("received") - F.col("sold")).alias("stock"))
-        current = _latest_output(spark, output, batch_id)
-        table = updated if current is None else upsert(current, updated, "g_id")
-        _publish_version(spark, table, output, batch_id)
+        _publish_changes(spark, updated, "g_id", output, batch_id)
 
     return _start(totals, sink, checkpoint, "stock_levels", "update", continuous)
 
 
+def stream_top_products(
+    spark: SparkSession, selling_dir: str, checkpoint: str, output: str, n: int = 20, files_per_batch: int | None = None, continuous: str | None = None
+) -> StreamingQuery:
+    """The n products with the most sale lines so far, for the display at the checkout.
+
+    A line counts once, in whichever batches it is sent again. Lines are counted
+    exactly, as a count per product is smaller than a sketch of the same error
+    for all products but few. Each batch publishes n rows: g_id and lines. Equal
+    counts are ordered by product.
+    """
+    lines = file_stream(spark, selling_dir, "selling", files_per_batch).select("sel_id", F.col("sel_g_id").alias("g_id")).dropDuplicates(["sel_id"])
+    counts = lines.groupBy("g_id").agg(F.count("*").alias("lines"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _publish_whole(spark, batch.orderBy(F.desc("lines"), "g_id").limit(n), output, batch_id)
+
+    return _start(counts, sink, checkpoint, "top_products", "complete", continuous)
+
+
 def stream_hourly_sales(
     spark: SparkSession,
     selling_dir: str,
@@ -152,7 +212,7 @@ def stream_hourly_sales(
 
     Distinct new lines are joined to the receipts lookup and kept per month
     in `state`; each batch recomputes only the hours it touched, reading
-    only their months, and upserts them into the hourly table at `output`.
+    only their months, and writes them to the hourly table at `output`.
     """
     low = day_start(EARLIEST_DATE)
     high = day_start(latest + dt.timedelta(days=1))
@@ -177,11 +237,6 @@ def stream_hourly_sales(
         batch = _read_batch(spark, state, batch_id, batch)
         # Months touched by this batch: at most one per calendar month of the business span.
         months = [row.month for row in batch.select("month").distinct().collect()]
-        current = _latest_output(spark, output, batch_id)
-        if not months:
-            if current is not None:
-                _publish_version(spark, current, output, batch_id)
-            return
         hours = batch.select("hour_start").distinct()
         kept = spark.read.parquet(state).filter(F.col("month").isin(months) & (F.col("batch_id") <= F.lit(int(batch_id))))
         fresh = (
@@ -193,8 +248,7 @@ def stream_hourly_sales(
                 F.countDistinct("t_id").alias("receipts"),
             )
         )
-        table = fresh if current is None else upsert(current, fresh, "hour_start")
-        _publish_version(spark, table, output, batch_id)
+        _publish_changes(spark, fresh, "hour_start", output, batch_id)
 
     return _start(lines, sink, checkpoint, "hourly_sales", "append", continuous)
 
@@ -229,14 +283,14 @@ def stream_receipt_alerts(
         buckets = [
             row.b
             for row in incoming.select(F.explode(F.array(F.col("t_id") - 1, F.col("t_id"), F.col("t_id") + 1)).alias("x"))
-            .select(F.expr(f"x div {ID_BUCKET}").alias("b"))
+            .select(_bucket("x").alias("b"))
             .distinct()
             .collect()
         ]
         seen = _batches_before(spark, by_id, batch_id)
         if seen is not None:
             incoming = incoming.join(seen.filter(F.col("bucket").isin(buckets)).select("t_id"), "t_id", "left_anti")
-        new = incoming.withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}")).withColumn(
+        new = incoming.withColumn("bucket", _bucket("t_id")).withColumn(
             "month", F.trunc(F.to_date("t_date_time"), "month")
         )
         _write_batch(new, by_id, batch_id, partition="bucket")
@@ -304,7 +358,7 @@ def stream_receipt_alerts(
             if part is not None:
                 raised = raised.unionByName(part)
         # The batch's candidate alerts are computed once, written, and read back for the steps below.
-        _write_batch(raised.distinct().withColumn("bucket", F.expr(f"t_id div {ID_BUCKET}")), candidates, batch_id)
+        _write_batch(raised.distinct().withColumn("bucket", _bucket("t_id")), candidates, batch_id)
         raised = spark.read.schema("t_id bigint, rule string, bucket bigint").parquet(f"{candidates}/batch_id={int(batch_id)}")
         earlier = _batches_before(spark, alerts, batch_id)
         if earlier is not None:
