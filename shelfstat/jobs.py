@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfstat.operators import audits, estimates, ingest, insights, inventory, maintenance, procurement, sales, workforce
+from shelfstat.operators import audits, estimates, ingest, insights, inventory, maintenance, procurement, purchasing, sales, segments, workforce
 from shelfstat.sources.buckets import store_by_receipt
 from shelfstat.sources.files import files_version
 from shelfstat.sources.schema import TABLE_NAMES
@@ -189,6 +189,16 @@ def cashier_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return workforce.cashier_scorecard(tables_by_receipt(spark, source))
 
 
+def segment_cards(spark: SparkSession, source: str) -> DataFrame:
+    """Every used card's figures and segment, from tables stored by receipt."""
+    return segments.segment_cards(tables_by_receipt(spark, source))
+
+
+def draft_purchase_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Lines of the draft orders for products that run out; orders and unassigned products are written too."""
+    return purchasing.draft_orders(snapshot_store(spark, source), _tables(spark, source), run_key(spark, source, "draft_purchase_orders"))
+
+
 def retire_workers(spark: SparkSession, source: str) -> DataFrame:
     """The workers table with every active worker of retirement age fired on as_of. Published as a new workers snapshot."""
     rows = workforce.retire_workers(_tables(spark, source))
