@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.texts import SPACE, let, read_documents, words_of
+from shelfstat.plans.frames import materialize
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
@@ -88,6 +89,15 @@ def ledger(docs: DataFrame) -> DataFrame:
     return measure(docs).withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
 
 
+def store_ledger(docs: DataFrame) -> DataFrame:
+    """`ledger` written to the shared checkpoint folder and read back.
+
+    Every policy and ablation applied to the result reads its few numbers for
+    each text, and no text again.
+    """
+    return materialize(ledger(docs))
+
+
 def passes(policy: str) -> Column:
     """Whether a ledger's row fails no rule of a policy."""
     return F.col("failures").bitwiseAND(F.lit(mask(POLICIES[policy])).cast("long")) == 0
@@ -110,7 +120,7 @@ def ablations(entries: DataFrame, policy: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, source: str) -> DataFrame:
     """The ledger of the documents, with the verdicts of the base rules and of the current policy."""
-    entries = ledger(read_documents(spark, source))
+    entries = store_ledger(read_documents(spark, source))
     base_failed = ~passes("base")
     verdicts = entries.withColumns({"base_failed": base_failed, "kept": passes("2")})
     return verdicts.select("doc_id", *MEASUREMENTS[:5], "base_failed", "kept", "failures", "n_lines")
