@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfstat.operators import audits, estimates, ingest, insights, inventory, maintenance, procurement, purchasing, sales, segments, workforce
+from shelfstat.operators import audits, estimates, ingest, insights, inventory, maintenance, offers, procurement, purchasing, sales, segments, workforce
 from shelfstat.sources.buckets import store_by_receipt
 from shelfstat.sources.files import files_version
 from shelfstat.sources.schema import TABLE_NAMES
@@ -178,6 +178,9 @@ products_bought_together = job(insights.products_bought_together)
 card_retention = job(insights.card_retention)
 predict_card_return = job(insights.predict_card_return)
 
+recommend_products = job(offers.recommend_products)
+lots_to_mark_down = job(offers.lots_to_mark_down)
+
 approx_distinct_cards_by_month = job(estimates.approx_distinct_cards_by_month)
 approx_receipt_value_quantiles = job(estimates.approx_receipt_value_quantiles)
 approx_top_products = job(estimates.approx_top_products)
