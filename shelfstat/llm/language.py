@@ -15,8 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstat.llm.texts import fold, learning_rows, map_rows, read_documents
@@ -30,10 +31,26 @@ CACHE_SIZE = 300_000
 
 @dataclasses.dataclass(frozen=True)
 class Frequencies:
-    """Log frequencies of words or n-grams: a row for each, with one number for each language."""
+    """Log frequencies of words or n-grams in the languages that have them.
+
+    `rows` numbers the terms. The entries of a term are those from its number
+    in `starts` to the next: a language, and by how much the term's log
+    frequency is above `absent`, that of a term which the language doesn't have.
+    """
 
     rows: dict[str, int]
-    values: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    absent: np.ndarray
+
+    def mean(self, rows: list[int]) -> np.ndarray:
+        """The log frequency in each language, as a mean over terms."""
+        total = np.zeros(len(self.absent), np.float32)
+        for row in rows:
+            entries = slice(self.starts[row], self.starts[row + 1])
+            total[self.languages[entries]] += self.gains[entries]
+        return self.absent + total / len(rows)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -45,12 +62,12 @@ class LanguageModel:
     def word_score(self, word: str) -> np.ndarray:
         row = self.words.rows.get(word)
         if row is not None:
-            return self.words.values[row]
+            return self.words.mean([row])
         padded, rows = f"_{word}_", self.grams.rows
         for n in range(LONGEST, 0, -1):
             known = [rows[g] for g in (padded[i : i + n] for i in range(len(padded) - n + 1)) if g in rows]
             if known:
-                return self.grams.values[known].mean(0)
+                return self.grams.mean(known)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -79,12 +96,13 @@ class Predictor(dict):
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def learn(labelled: DataFrame, limit: int = 20_000, max_entries: int = 50_000) -> LanguageModel:
+def learn(labelled: DataFrame, limit: int = 20_000) -> LanguageModel:
     """Learn from rows of doc_id, text and lang.
 
     Rows without text or lang are left out. Of more than `limit` documents
-    about that many are used. The model keeps the `max_entries` most frequent
-    words and n-grams of each language. Without any row it knows no language.
+    about that many are used, and the model keeps all their words and n-grams.
+    Without any row it knows no language. Of languages that fit a text equally
+    well, the first in alphabetical order is predicted.
     """
     rows = learning_rows(labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang"), limit)
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
@@ -93,19 +111,23 @@ def learn(labelled: DataFrame, limit: int = 20_000, max_entries: int = 50_000) -
     every = f"explode(flatten(transform(sequence(1, {LONGEST}), k -> transform(sequence(1, greatest(1, length(p) - k + 1)), i -> substring(p, i, k)))))"
     grams = padded.select("lang", "n", F.expr(every).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
 
-    def largest(counts: DataFrame) -> pa.Table:
-        order = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
-        return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_entries).select("lang", "term", "n").toArrow()
-
     languages = sorted(row.lang for row in words.select("lang").distinct().collect())
 
     def log_frequencies(counts: pa.Table) -> Frequencies:
+        """Every term counts half a time more than it was seen, in every language."""
         terms = counts["term"].combine_chunks().dictionary_encode()
-        values = np.full((len(terms.dictionary), len(languages)), 0.5, np.float32)
-        values[terms.indices.to_numpy(), [languages.index(lang) for lang in counts["lang"].to_pylist()]] += counts["n"].to_numpy()
-        return Frequencies({term: row for row, term in enumerate(terms.dictionary.to_pylist())}, np.log(values / values.sum(0)))
-
-    return LanguageModel(languages, log_frequencies(largest(words)), log_frequencies(largest(grams)))
+        row, n = terms.indices.to_numpy(), counts["n"].to_numpy()
+        lang = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
+        order, size = np.argsort(row, kind="stable"), len(terms.dictionary)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=size))])
+        totals = np.bincount(lang, n, len(languages)) + 0.5 * size
+        gains = np.log(2 * n[order] + 1).astype(np.float32)
+        return Frequencies(dict(zip(terms.dictionary.to_pylist(), range(size))), starts, lang[order], gains, np.log(0.5 / totals).astype(np.float32))
+
+    if not languages:
+        none = np.empty(0, np.int32)
+        return LanguageModel([], *[Frequencies({}, none, none, none, none)] * 2)
+    return LanguageModel(languages, *(log_frequencies(counts.select("lang", "term", "n").toArrow()) for counts in (words, grams)))
 
 
 def predict_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

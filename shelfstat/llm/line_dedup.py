@@ -4,13 +4,16 @@ Documents come in batches, in the order of their ids. The hashes of all
 lines seen so far are kept in sorted runs. A batch's lines are merged with
 the runs, what none of them has becomes a run of its own, and a level with
 enough runs is compacted into one run of the next level. So a new batch
-reads the runs in order and never sorts the old lines again.
+reads the runs in order, and old lines are sorted again by compaction only.
 """
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,26 @@ LAST_ID = (1 << 63) - 1
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+@contextlib.contextmanager
+def trusted_order(spark: SparkSession) -> Iterator[None]:
+    """Let jobs read bucketed tables in the order that they are stored in, without sorting them again.
+
+    This holds for tables with one file for each bucket, as runs are written.
+    """
+    name = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+class Run(NamedTuple):
+    path: str
+    lines: DataFrame
+
+
 class SeenLines:
     """Levelled sorted runs of line hashes (a, b), each with the first document that had the line.
 
@@ -31,32 +54,38 @@ class SeenLines:
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 2):
         self.spark, self.folder, self.fanout = spark, folder, fanout
-        self.levels: list[list[DataFrame]] = []
+        self.levels: list[list[Run]] = []
 
-    def _write(self, lines: DataFrame) -> DataFrame:
+    def _write(self, lines: DataFrame) -> Run:
         name = f"line_run_{uuid.uuid4().hex}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         sorted_run = lines.repartition("a", "b").write.bucketBy(buckets, "a", "b").sortBy("a", "b")
         sorted_run.option("path", f"{self.folder}/{name}").saveAsTable(name)
         run = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")  # the catalog's entry only: the files have a path of their own
-        return run
+        return Run(f"{self.folder}/{name}", run)
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Add a batch of lines (a, b, doc) and return its first lines: those that no run has, with their smallest doc."""
         first = lines.groupBy("a", "b").agg(F.min("doc").alias("doc"))
-        runs = [run for level in self.levels for run in level]
-        added = self._write(reduce(lambda left, run: left.join(run, ["a", "b"], "left_anti"), runs, first))
+        with trusted_order(self.spark):
+            added = self._write(self._unseen(first))
         self._place(added, 0)
-        return added
+        return added.lines
+
+    def _unseen(self, lines: DataFrame) -> DataFrame:
+        """The lines that no run has, by merging them with each."""
+        return reduce(lambda left, run: left.join(run.lines, ["a", "b"], "left_anti"), (run for level in self.levels for run in level), lines)
 
-    def _place(self, run: DataFrame, level: int) -> None:
+    def _place(self, run: Run, level: int) -> None:
         """Put a run on a level; a full level moves up as one run."""
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(run)
         if len(self.levels[level]) > self.fanout:
-            merged = self._write(reduce(DataFrame.union, self.levels[level]))
+            # Read as plain files: Spark takes a union of bucketed tables as dealt out already, and would merge nothing.
+            full = self.levels[level]
+            merged = self._write(self.spark.read.schema(run.lines.schema).parquet(*(run.path for run in full)))
             self.levels[level] = []
             self._place(merged, level + 1)
 

@@ -94,14 +94,14 @@ class Scorer:
         return density / (density + self.middle)
 
 
-def learn(labelled: DataFrame, limit: int = LABELLED, least_contexts: int = 5, least_weight: float = 3.2, max_entries: int = 5_000) -> Lexicon:
+def learn(labelled: DataFrame, limit: int = LABELLED, least_contexts: int = 5, least_weight: float = 3.2) -> Lexicon:
     """Learn a lexicon from rows of doc_id, text and toxic (1 or 0).
 
     Of more than `limit` labelled texts about that many are used. An entry
     needs `least_contexts` different toxic contexts (a word and the next), and
     its odds of being toxic must be exp(`least_weight`) times those of all
-    words. At most `max_entries` are kept. Rows without text or label are left
-    out; without toxic rows the lexicon is empty.
+    words. Rows without text or label are left out; without toxic rows the
+    lexicon is empty.
     """
     rows = learning_rows(labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", "toxic"), limit).checkpoint()
 
@@ -133,17 +133,15 @@ def learn(labelled: DataFrame, limit: int = LABELLED, least_contexts: int = 5, l
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .select("start", "toxic", weight.alias("weight"))
         .where((F.col("toxic") >= least_contexts) & (F.col("weight") >= least_weight))
-        .orderBy(F.desc("weight"), "start")
-        .limit(max_entries)
         .collect()
     )
     weights: dict[str, float] = {}
     for start, _, value in sorted(entries, key=lambda e: len(e[0])):
         if not any(start[:n] in weights for n in range(SHORTEST, len(start))):  # a shorter entry covers it
             weights[start] = value
-    starts_so = F.concat("word", F.lit(" ")).rlike("^(?:" + "|".join(map(re.escape, weights)) + ")") if weights else F.lit(False)
-    harmless = pairs.where(starts_so & (F.col("toxic") == 0) & (F.col("clean") >= 3) & (F.col("next") != ""))
-    phrases = harmless.orderBy(F.desc("clean"), "word", "next").limit(max_entries).collect()
+    chosen = rows.sparkSession.createDataFrame([(start,) for start in weights], "start string")
+    harmless = pairs.where(f"toxic = 0 AND clean >= 3 AND next != '' AND length(word) >= {SHORTEST - 1}")
+    phrases = harmless.select("word", "next", F.expr(starts).alias("start")).join(chosen, "start", "left_semi").collect()
     lexicon = Lexicon(weights, frozenset(f"{row.word} {row.next}" for row in phrases))
     return dataclasses.replace(lexicon, middle=_middle(rows, lexicon))
 

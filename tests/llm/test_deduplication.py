@@ -49,6 +49,20 @@ def test_lines_of_earlier_documents_go(make_docs, rows):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, wanted))
 
 
+def test_stored_lines_are_not_sorted_again(spark, tmp_path):
+    lines = [spark.range(n, n + 500).selectExpr("xxhash64(id) AS a", "id AS b", "id AS doc") for n in (0, 400, 800)]
+    seen = line_dedup.SeenLines(spark, str(tmp_path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch, new, runs in zip(lines, (500, 400, 400), (1, 2, 1)):  # the third run fills the level, which becomes one run
+            assert seen.add(batch).count() == new
+            with line_dedup.trusted_order(spark):
+                plan = seen._unseen(batch)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("SortMergeJoin") == runs and plan.count("Sort [") == 1  # the batch's own
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_line_dedup_keeps_rows_and_columns(docs, nothing):
     left = line_dedup.without_seen_lines(docs)
     assert left.columns == docs.columns and left.count() == len(ROWS)
