@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 from collections import Counter
 
 import pytest
@@ -79,3 +80,11 @@ def test_alerts_are_raised_once(spark, scratch, arrive):
         (far + 2, "out_of_sequence"),
         (far + 2, "unknown_worker"),
     ]
+
+
+def test_state_may_outgrow_memory(spark, scratch, arrive):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    arrive("selling", ROUNDS[:1], lambda folder: streams.stream_top_products(spark, folder, f"{scratch}/check", f"{scratch}/out"))
+    assert list(pathlib.Path(f"{scratch}/check/state").rglob("*.zip"))  # only RocksDB packs its state
+    assert spark.conf.get(name) == before
