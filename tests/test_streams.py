@@ -88,3 +88,12 @@ def test_state_may_outgrow_memory(spark, scratch, arrive):
     arrive("selling", ROUNDS[:1], lambda folder: streams.stream_top_products(spark, folder, f"{scratch}/check", f"{scratch}/out"))
     assert list(pathlib.Path(f"{scratch}/check/state").rglob("*.zip"))  # only RocksDB packs its state
     assert spark.conf.get(name) == before
+
+
+def test_hourly_state_has_few_files_a_month(spark, scratch, arrive):
+    receipts = spark.createDataFrame([(n, NOON, None, 1) for n in range(200)], TABLE_SCHEMAS["receipts"])
+    lines = [[(n, 1, n, 1) for n in range(200)]]
+    start = lambda folder: streams.stream_hourly_sales(spark, folder, receipts, f"{scratch}/check", f"{scratch}/state", f"{scratch}/out")
+    arrive("selling", lines, start)
+    assert len(list(pathlib.Path(f"{scratch}/state").rglob("*.parquet"))) == 1
+    assert [(r.lines, r.receipts) for r in streams.read_output(spark, f"{scratch}/out").collect()] == [(200, 200)]
