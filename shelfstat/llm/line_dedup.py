@@ -109,12 +109,12 @@ def drop_seen_lines(docs: DataFrame, least_length: int = 10, batches: int = 4) -
     rows = docs.select(
         F.struct("*").alias("row"),
         F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
-        F.coalesce("text", F.lit("")).alias("text"),
         F.xxhash64("text").alias("text_hash"),
     )
+    text = F.coalesce("row.text", F.lit(""))  # not a column of its own, as the join below would shuffle each text twice
     borders = sorted(set(docs.approxQuantile("doc_id", [n / batches for n in range(1, batches)], 0.01)))
     batch = reduce(lambda n, border: n + (F.col("doc") > int(border)).cast("int"), borders, F.lit(0))
-    lines = rows.select("doc", "text_hash", batch.alias("batch"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    lines = rows.select("doc", "text_hash", batch.alias("batch"), F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
     lines = lines.withColumn("line", _line_key(F.col("line"))).where(F.char_length("line") >= least_length)
     # two hashes with different seeds make 128 bits
     hashed = lines.select("batch", "doc", "text_hash", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
@@ -132,12 +132,12 @@ def drop_seen_lines(docs: DataFrame, least_length: int = 10, batches: int = 4) -
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
         return F.array_join(F.transform(places, lambda at: lines[at]), "\n")
 
-    every = F.split("text", "\n", -1)
+    every = F.split(text, "\n", -1)
     return rows.join(gone, ["doc", "text_hash"], "left").select(
         "row",
         F.size(every).cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(let(every, left)).alias("kept"),
+        F.when(F.col("gone").isNull(), text).otherwise(let(every, left)).alias("kept"),
     )
 
 

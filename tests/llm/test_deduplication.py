@@ -39,6 +39,11 @@ def kept_lines(rows):
     return [(doc_id, [line for line in (text or "").split("\n") if keep(doc_id, line)]) for doc_id, text in rows]
 
 
+def test_line_dedup_shuffles_each_text_once(make_docs):
+    plan = line_dedup.drop_seen_lines(make_docs([(1, "a line of text\nanother"), (2, "a line of text")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert " AS row#" in plan and " AS text#" not in plan
+
+
 @pytest.mark.parametrize("rows", [ROWS, sentences(1, 80)], ids=["odd", "shared"])
 def test_lines_of_earlier_documents_go(make_docs, rows):
     found = line_dedup.drop_seen_lines(make_docs(rows)).select("row.doc_id", "n_lines", "n_dropped", "kept").collect()
