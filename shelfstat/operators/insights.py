@@ -80,11 +80,13 @@ def revenue_at_sale_price(t: StoreTables, prices: DataFrame) -> DataFrame:
     )
     cards = t.discount_cards.select("dc_id", "dc_percentage")
     in_force = F.filter("history", lambda p: p["valid_from"] <= F.col("sale_date"))
+    price = F.coalesce(F.try_element_at(in_force, F.lit(-1))["price"], F.col("g_retail_price"))
     priced = (
         pairs.join(goods, pairs.sel_g_id == goods.g_id)
+        .withColumn("price", price)
+        .drop("history")  # so that the join with the cards doesn't shuffle it with every row
         .join(t.departments.select("d_id"), F.col("g_d_id") == F.col("d_id"))
         .join(cards, F.col("t_dc_id") == F.col("dc_id"), "left")
-        .withColumn("price", F.coalesce(F.try_element_at(in_force, F.lit(-1))["price"], F.col("g_retail_price")))
     )
 
     def net(price: str):

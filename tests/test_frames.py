@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+from shelfstat.operators.insights import revenue_at_sale_price
 from shelfstat.plans import frames
 
 
@@ -11,3 +15,10 @@ def test_tasks_get_no_more_lines_as_a_table_grows(store, monkeypatch):
     for lines in (frames.lines_by_receipt(t), frames.distinct_lines(t.selling)):
         assert lines.rdd.getNumPartitions() == 50
         assert lines.count() == 400
+
+
+def test_price_histories_are_dropped_before_cards_are_joined(spark, store):
+    prices = spark.createDataFrame([(1, dt.date(2017, 1, 1), Decimal(2))], "g_id bigint, valid_from date, price decimal(9,2)")
+    plan = revenue_at_sale_price(store(), prices)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    cards = next(n for n, line in enumerate(plan) if "Join LeftOuter" in line and "dc_id" in line)
+    assert "history" not in plan[cards + 1] and "price" in plan[cards + 1]
