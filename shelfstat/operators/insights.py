@@ -38,7 +38,7 @@ def trace_sales_to_lots(t: StoreTables) -> DataFrame:
 
     units = lambda name: F.col(name).cast("bigint").alias("units")
     sold = distinct_lines(t.selling).select("sel_id", F.col("sel_t_id").alias("t_id"), F.col("sel_g_id").alias("g_id"), units("sel_units_amount"))
-    sold = materialize(numbered(sold, "sel_id"))
+    sold = materialize(numbered(materialize(sold), "sel_id"))  # numbering reads the distinct lines twice
     lots = numbered(t.supplies.select("s_id", "s_i_id", F.col("s_g_id").alias("g_id"), units("s_units_amount")), "s_i_id", tie="s_id")
     lots = materialize(lots.select("s_id", "g_id", "first", "end"))
     lines, delivered = in_parts(sold).alias("l"), in_parts(lots).alias("d")
