@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from shelfstat.plans.admission import DEFAULT_CHUNK_WIDTH, admit_against_stock
-from shelfstat.plans.frames import distinct_lines
+from shelfstat.plans.frames import distinct_lines, materialize
 from shelfstat.sources.schema import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS
 from shelfstat.sources.tables import StoreTables
 
@@ -221,7 +221,7 @@ def append_sale_batch(t: StoreTables, stored: DataFrame, batch: DataFrame) -> tu
     replayed = admitted.select(
         *batch.columns, F.when(F.col("accepted"), F.lit(None).cast("string")).otherwise(F.lit("no_stock")).alias("_rule")
     )
-    judged = checked.filter(F.col("_rule").isNotNull()).unionByName(replayed)
+    judged = materialize(checked.filter(F.col("_rule").isNotNull()).unionByName(replayed))  # all three results read it
     status = judged.select(
         "sel_id",
         F.when(F.col("_rule").isNull(), "accepted").otherwise("rejected").alias("status"),
