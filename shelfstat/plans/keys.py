@@ -29,11 +29,24 @@ def repeated_ids(rows: DataFrame, column: str) -> DataFrame:
     return blocks.select(F.inline(F.filter(each, lambda one: one["rows"] > 1)))
 
 
+def id_block(column: str) -> Column:
+    """The block of an id, whose ids share the bits of one number."""
+    return F.shiftright(F.col(column).cast("long"), MARKED)
+
+
+def id_marks(column: str) -> Column:
+    """Aggregate of the ids of one block: a number with a bit for each."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _place(F.col(column).cast("long"), MARKED)))
+
+
+def is_marked(marks: str, column: str) -> Column:
+    """Whether an id has its bit in the marks of its block."""
+    return F.getbit(F.col(marks), _place(F.col(column).cast("long"), MARKED)) == 1
+
+
 def _marked(rows: DataFrame, column: str, name: str) -> DataFrame:
     """block, and `name`: a number with a bit for each id of the block that `rows` has."""
-    key = F.col(column).cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place(key, MARKED))
-    return rows.filter(key.isNotNull()).groupBy(F.shiftright(key, MARKED).alias("block")).agg(F.bit_or(bit).alias(name))
+    return rows.filter(F.col(column).cast("long").isNotNull()).groupBy(id_block(column).alias("block")).agg(id_marks(column).alias(name))
 
 
 def missing_ids(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:

@@ -57,6 +57,15 @@ def test_stock_levels_write_what_changed(spark, scratch, arrive, monkeypatch, me
     assert last.g == [9]  # the last round sold nothing else
 
 
+def test_stock_levels_keep_many_seen_ids_in_a_row(spark, scratch, arrive):
+    lots, check = f"{scratch}/lots", f"{scratch}/check"
+    spark.createDataFrame([(1, 50, None, None, 1, 0)], TABLE_SCHEMAS["supplies"]).write.parquet(lots)
+    arrive("selling", ROUNDS, lambda folder: streams.stream_stock_levels(spark, lots, folder, check, f"{scratch}/out"))
+    seen = spark.read.parquet(f"{check}/seen").filter("kind = 'line'").groupBy("batch_id").count().collect()
+    assert sorted(r["count"] for r in seen) == [1, 2, 3]  # of 60, 90 and 45 lines
+    assert not list(pathlib.Path(check).glob("state/*"))
+
+
 def test_hourly_sales_of_late_lines(spark, scratch, arrive):
     receipts = spark.createDataFrame([(n, NOON - dt.timedelta(days=20 * n), None, 1) for n in range(7)], TABLE_SCHEMAS["receipts"])
     out = f"{scratch}/out"
