@@ -54,10 +54,17 @@ def recommend_products(t: StoreTables, train_end: dt.date | str = dt.date(2017,
     own = taste.join(whole, "dc_id").join(usual, "list").crossJoin(F.broadcast(total)).select("dc_id", "list", "here", liking)
     reads = whole.select("dc_id", F.lit(ALL).alias("list"), F.col("bought").alias("here"), F.lit(1.0).alias("liking")).unionByName(own)
 
-    found = _read_lists(reads.withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("here") + n))), places)
-    scored = found.groupBy("dc_id", "g_id").agg(F.max(F.col("liking") * F.col("receipts")).alias("score"), F.first("receipts").alias("receipts"))
+    # Cards are dealt out before they read their lists: all that follows stays with its card, and the rows read aren't shuffled.
+    found = _read_lists(reads.repartition("dc_id").withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("here") + n))), places)
+    had = bought.repartition("dc_id").select("dc_id", "g_id", F.lit(0.0).alias("liking"), F.lit(0).cast("bigint").alias("receipts"), F.lit(True).alias("had"))
+    scored = (
+        found.select("dc_id", "g_id", "liking", "receipts", F.lit(False).alias("had"))
+        .unionByName(had)
+        .groupBy("dc_id", "g_id")
+        .agg(F.max(F.col("liking") * F.col("receipts")).alias("score"), F.max("receipts").alias("receipts"), F.max("had").alias("had"))
+    )
     best = Window.partitionBy("dc_id").orderBy(F.desc("score"), F.desc("receipts"), "g_id")
-    new = scored.join(bought.select("dc_id", "g_id"), ["dc_id", "g_id"], "left_anti")
+    new = scored.filter(~F.col("had"))
     return new.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n).select("dc_id", "g_id", "rank")
 
 
@@ -84,7 +91,7 @@ def _read_lists(reads: DataFrame, places: DataFrame) -> DataFrame:
     first = BEST_ROWS // max(1, places.select("list").distinct().count())
     near, far = F.col("place") <= first, F.col("place") > first
     by = ["list", "place"]
-    return reads.filter(near).join(F.broadcast(places.filter(near)), by).unionByName(reads.filter(far).join(places.filter(far), by))
+    return reads.filter(near).join(F.broadcast(places.filter(near)), by).unionByName(reads.filter(far).join(places.filter(far), by).repartition("dc_id"))
 
 
 def lots_to_mark_down(t: StoreTables, as_of: dt.date | str = DEFAULT_AS_OF, window_days: int = 28) -> DataFrame:

@@ -124,3 +124,16 @@ def test_offers_are_taken_as_often_as_the_best_sellers(sf001):
     found = [(row.dc_id, row.g_id) for row in offers.recommend_products(sf001).collect()]
     assert len(found) == len(usual)
     assert len(taken.intersection(found)) >= 0.9 * len(taken.intersection(usual)) > 0
+
+
+def test_rows_read_for_a_card_stay_with_it(store):
+    t = store(
+        goods=[{"g_id": n, "g_category": "tea"} for n in range(20)],
+        receipts=[{"t_id": 1, "t_dc_id": 5, "t_date_time": at(dt.date(2017, 5, 5))}],
+        selling=[{"sel_id": 1, "sel_t_id": 1, "sel_g_id": 3}],
+    )
+    found = offers.recommend_products(t)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan
+    assert "Exchange hashpartitioning" not in plan.split("Generate explode")[0]
+    assert sorted(map(tuple, found.collect())) == [(5, g, rank) for rank, g in enumerate((0, 1, 2, 4, 5, 6, 7, 8, 9, 10), 1)]
