@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from shelfstat.operators import procurement
 from shelfstat.operators.insights import revenue_at_sale_price
 from shelfstat.plans import frames
 
@@ -22,3 +23,18 @@ def test_price_histories_are_dropped_before_cards_are_joined(spark, store):
     plan = revenue_at_sale_price(store(), prices)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     cards = next(n for n, line in enumerate(plan) if "Join LeftOuter" in line and "dc_id" in line)
     assert "history" not in plan[cards + 1] and "price" in plan[cards + 1]
+
+
+NOON = dt.datetime(2016, 5, 5, 12)
+
+
+def test_purchases_of_a_busy_product_are_counted_before_they_meet_its_price(store):
+    cards = [(1, 10), (2, None), (3, 20), (3, 20)]
+    held = [None] * 300 + [1] * 50 + [2, 3, 4]
+    t = store(
+        discount_cards=[{"dc_id": card, "dc_percentage": percent and Decimal(percent)} for card, percent in cards],
+        receipts=[{"t_id": n, "t_date_time": NOON, "t_dc_id": card} for n, card in enumerate(held)],
+        selling=[{"sel_id": n, "sel_t_id": n, "sel_g_id": 1, "sel_units_amount": 2} for n in range(len(held))],
+    )
+    found = procurement._sales_by_units(t, NOON.date(), NOON.date(), by_month=True).collect()
+    assert sorted((r.month, r.units, int(r.percent), r.pairs) for r in found) == [(dt.date(2016, 5, 1), 2, percent, pairs) for percent, pairs in ((0, 300), (10, 50), (20, 2))]
