@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from shelfstat.operators import procurement
+from shelfstat.operators import procurement, sales
 from shelfstat.operators.insights import revenue_at_sale_price
 from shelfstat.plans import frames
 
@@ -38,3 +38,18 @@ def test_purchases_of_a_busy_product_are_counted_before_they_meet_its_price(stor
     )
     found = procurement._sales_by_units(t, NOON.date(), NOON.date(), by_month=True).collect()
     assert sorted((r.month, r.units, int(r.percent), r.pairs) for r in found) == [(dt.date(2016, 5, 1), 2, percent, pairs) for percent, pairs in ((0, 300), (10, 50), (20, 2))]
+
+
+def test_lines_of_busy_products_are_priced_in_parts(store, monkeypatch):
+    split = []
+    join = sales.join_in_parts
+    monkeypatch.setattr("shelfstat.plans.parts.PART_LINES", 3)
+    monkeypatch.setattr(sales, "join_in_parts", lambda lines, products, busy: split.extend(busy.collect()) or join(lines, products, busy))
+    t = store(
+        goods=[{"g_id": 1, "g_retail_price": Decimal(2)}, {"g_id": 2, "g_retail_price": Decimal(5)}],
+        discount_cards=[{"dc_id": 1, "dc_percentage": Decimal(50)}],
+        receipts=[{"t_id": n, "t_date_time": NOON, "t_dc_id": 1 if n == 9 else None} for n in range(10)],
+        selling=[{"sel_id": n, "sel_t_id": n, "sel_g_id": 1, "sel_units_amount": 1 + n} for n in range(10)] + [{"sel_id": 10, "sel_t_id": 4, "sel_g_id": 2, "sel_units_amount": 3}],
+    )
+    assert sorted((r.t_id, r.g_id, r.units) for r in sales.top_receipt_lines(t).collect()) == [(4, 1, 5), (4, 2, 3)]
+    assert [(r.busy_id, r.parts) for r in split] == [(1, 4)]
