@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from shelfstat.plans.admission import DEFAULT_CHUNK_WIDTH, admit_against_stock
-from shelfstat.plans.frames import distinct_lines, materialize
+from shelfstat.plans.frames import dealt, distinct_lines, materialize
 from shelfstat.sources.schema import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS
 from shelfstat.sources.tables import StoreTables
 
@@ -114,10 +114,11 @@ def cascade_delete(t: StoreTables, table: str, condition: Column) -> tuple[DataF
     doomed: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
     for name in PARENTS_FIRST:
-        frame = t.table(name)
+        frame = dealt(t.selling, "sel_t_id") if name == "selling" else t.table(name)
         hit = F.coalesce(condition, F.lit(False)) if name == table else F.lit(False)
         marked = frame.withColumn("_gone", hit)
         refs = [(p, col) for child, col, p, _ in FOREIGN_KEYS if child == name and p in doomed]
+        refs.sort(key=lambda ref: ref[1] != "sel_t_id")  # sale lines are dealt out for this join already
         for parent, col in refs:
             gone_key, hit_flag = f"_{col}_gone", f"_{col}_hit"
             keys = doomed[parent].select(F.col(PRIMARY_KEYS[parent]).alias(gone_key)).distinct().withColumn(hit_flag, F.lit(True))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from shelfstat.operators import procurement, sales
+from pyspark.sql import functions as F
+
+from shelfstat.operators import maintenance, procurement, sales
 from shelfstat.operators.insights import revenue_at_sale_price
 from shelfstat.plans import frames
 
@@ -53,3 +55,11 @@ def test_lines_of_busy_products_are_priced_in_parts(store, monkeypatch):
     )
     assert sorted((r.t_id, r.g_id, r.units) for r in sales.top_receipt_lines(t).collect()) == [(4, 1, 5), (4, 2, 3)]
     assert [(r.busy_id, r.parts) for r in split] == [(1, 4)]
+
+
+def test_a_cascade_deals_large_tables_to_more_tasks(store, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_LINES", 10)
+    t = store(departments=[{"d_id": 1}], goods=[{"g_id": 1, "g_d_id": 1}], selling=[{"sel_id": n, "sel_t_id": n, "sel_g_id": n % 2} for n in range(500)])
+    deleted, after = maintenance.cascade_delete(t, "departments", F.col("d_id") == 1)
+    assert after.selling.count() == 250 and deleted.count() == 252
+    assert "REPARTITION_BY_NUM" in after.selling._jdf.queryExecution().executedPlan().toString()
